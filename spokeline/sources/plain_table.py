@@ -1,0 +1,47 @@
+"""Plain (unversioned) Parquet tables addressed by path: create empty, append, truncate, count.
+
+A plain table appends new files in place and can feed a file stream. Tables that need history use
+:mod:`spokeline.operators.history` instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def create_empty(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Create (or replace) an empty typed table at ``path``."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
+
+def append(df: DataFrame, path: str, schema: T.StructType | None = None) -> None:
+    """Append ``df`` to the table; columns are aligned by name to ``schema`` when given.
+
+    Columns of ``schema`` missing from ``df`` are NULL, as in an ``INSERT`` with a column list.
+    """
+    if schema is not None:
+        present = set(df.columns)
+        df = df.select(
+            *[
+                (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in schema.fields
+            ]
+        )
+    df.write.mode("append").parquet(path)
+
+
+def truncate(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Remove every row and keep the table and its schema."""
+    create_empty(spark, path, schema)
+
+
+def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the table with its declared schema."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def count_rows(spark: SparkSession, path: str, schema: T.StructType) -> int:
+    """Number of rows in the table (answered from Parquet footers)."""
+    return read(spark, path, schema).count()
