@@ -37,13 +37,17 @@ def usable(vec: Column) -> Column:
 
 
 def _blocks(queries: DataFrame, candidates: DataFrame, block_rows: int) -> DataFrame:
-    """Blocks per group: ceil(max(queries, candidates) / block_rows)."""
+    """Per group: query blocks ``_nqb`` and candidate blocks ``_ncb`` of about ``block_rows`` rows.
+
+    Each query is copied once per candidate block and each candidate once per query block, so a
+    small query set against a large index copies the index only a few times.
+    """
     qn = queries.groupBy("_group").agg(F.count(F.lit(1)).alias("_nq"))
     cn = candidates.groupBy("_group").agg(F.count(F.lit(1)).alias("_nc"))
-    return qn.join(cn, "_group").select(
-        "_group",
-        F.greatest(F.lit(1), F.ceil(F.greatest("_nq", "_nc") / F.lit(block_rows))).cast("int").alias("_nb"),
-    )
+    def blocks(n: str) -> Column:
+        return F.greatest(F.lit(1), F.ceil(F.col(n) / F.lit(block_rows))).cast("int")
+
+    return qn.join(cn, "_group").select("_group", blocks("_nq").alias("_nqb"), blocks("_nc").alias("_ncb"))
 
 
 def _block_topk_fn(k: int, qkey: str, ckeys: list[str], self_pair: tuple[str, str] | None, out_cols):
@@ -100,14 +104,14 @@ def nearest(
     nb = broadcast_if_small(_blocks(q, c, block_rows))
     qb = q.join(nb, "_group").select(
         "*",
-        F.pmod(F.xxhash64(F.col(query_key)), F.col("_nb")).cast("int").alias("_qb"),
-        F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_cb"),
-    ).drop("_nb")
+        F.pmod(F.xxhash64(F.col(query_key)), F.col("_nqb")).cast("int").alias("_qb"),
+        F.explode(F.sequence(F.lit(0), F.col("_ncb") - 1)).alias("_cb"),
+    ).drop("_nqb", "_ncb")
     cb = c.join(nb, "_group").select(
         "*",
-        F.pmod(F.xxhash64(*[F.col(x) for x in candidate_keys]), F.col("_nb")).cast("int").alias("_cb"),
-        F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_qb"),
-    ).drop("_nb")
+        F.pmod(F.xxhash64(*[F.col(x) for x in candidate_keys]), F.col("_ncb")).cast("int").alias("_cb"),
+        F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)).alias("_qb"),
+    ).drop("_nqb", "_ncb")
 
     key_types = {f.name: f.dataType for f in candidates.schema.fields}
     qtype = queries.schema[query_key].dataType

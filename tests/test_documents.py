@@ -142,3 +142,29 @@ def test_context_and_prompt_rendering(spark):
     p = {r.question_id: r.p for r in prompts.collect()}
     assert p[2].endswith(rag.NOTHING_FOUND) and 'with "quotes" \\ back' in p[2]
     assert p[1].index(rag.QUESTION_HEADING) < p[1].index(rag.EXCERPTS_HEADING) < p[1].index("first")
+
+
+def test_blocked_search_equals_brute_force(spark):
+    import numpy as np
+
+    from spokeline.operators.vectors import nearest
+
+    rng = np.random.default_rng(3)
+    vecs = rng.normal(size=(90, 5)).round(1)
+    vecs[7] = 0.0  # a zero vector is never a query or a candidate
+    vecs[11] = vecs[12]  # an exact tie
+    rows = [(i, i % 3 if i % 10 else None, [float(x) for x in v]) for i, v in enumerate(vecs)]
+    df = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    got = nearest(df.withColumnRenamed("vec_id", "query_id"), df, 4, "query_id", ["vec_id"],
+                  group=(F.col("label"), F.col("label")), exclude_same=("query_id", "vec_id"), block_rows=7)
+    got = sorted((r.query_id, r.rank, r.vec_id) for r in got.collect())
+    want = []
+    norms = np.linalg.norm(vecs, axis=1)
+    for i in range(90):
+        if norms[i] == 0 or rows[i][1] is None:
+            continue
+        cands = [(-(vecs[i] @ vecs[j]) / (norms[i] * norms[j]), j) for j in range(90)
+                 if j != i and norms[j] > 0 and rows[j][1] == rows[i][1]]
+        for r, (_, j) in enumerate(sorted(cands)[:4], start=1):
+            want.append((i, r, j))
+    assert got == sorted(want)
