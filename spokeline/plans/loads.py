@@ -83,3 +83,71 @@ SELECT file_path, count(*) AS n_lines, CAST(sum(strlen(line) + 1) AS BIGINT) AS
        regexp_full_match(file_path, '.*csv.*') AS matches_pattern
 FROM landing_lines GROUP BY file_path
 """
+
+
+def _typed_sql(value: str, dtype: str) -> str:
+    if dtype == "bigint":
+        return f"CASE WHEN regexp_full_match({value}, '[+-]?[0-9]+') THEN TRY_CAST({value} AS BIGINT) END"
+    if dtype == "double":
+        return (f"CASE WHEN regexp_full_match({value}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN TRY_CAST({value} AS DOUBLE) END")
+    if dtype == "timestamp_ntz":
+        return (
+            f"CASE WHEN regexp_full_match({value}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?') "
+            f"THEN TRY_CAST(replace({value}, 'T', ' ') AS TIMESTAMP) "
+            f"WHEN regexp_full_match({value}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({value}, '%m/%d/%Y %H:%M:%S') END"
+        )
+    return value
+
+
+def _trip_lines_sql(pattern: str | None) -> str:
+    where = f"WHERE regexp_full_match(file_path, '{pattern}')" if pattern else ""
+    fields = ", ".join(
+        f"NULLIF(CASE WHEN length(f[{i + 1}]) >= 2 AND f[{i + 1}][1] = '\"' AND f[{i + 1}][-1] = '\"' "
+        f"THEN replace(f[{i + 1}][2:-2], '\"\"', '\"') "
+        f"ELSE regexp_replace(f[{i + 1}], '\\\\(.)', '\\1', 'g') END, '') AS v{i}"
+        for i in range(len(TRIP_SCHEMA.fields))
+    )
+    typed = ", ".join(
+        f"{_typed_sql(f'v{i}', f.dataType.simpleString())} AS {f.name}" for i, f in enumerate(TRIP_SCHEMA.fields)
+    )
+    bad = " OR ".join(
+        f"(v{i} IS NOT NULL AND ({_typed_sql(f'v{i}', f.dataType.simpleString())}) IS NULL)"
+        for i, f in enumerate(TRIP_SCHEMA.fields)
+    )
+    return f"""
+WITH split AS (
+  SELECT file_path, line_no, line,
+         regexp_extract_all(line || ',', '("(?:[^"]|"")*"|(?:\\\\.|[^,\\\\])*),', 1) AS f
+  FROM landing_lines {where}
+), vals AS (SELECT file_path, line_no, line, {fields} FROM split)
+SELECT file_path, line_no, line, {typed}, ({bad}) AS rejected FROM vals
+"""
+
+
+_TRIP_NAMES_SQL = ", ".join(f.name for f in TRIP_SCHEMA.fields)
+
+TRIP_CSV_INGEST_SQL = (
+    f"SELECT {_TRIP_NAMES_SQL} FROM ({_trip_lines_sql(landing.TRIP_FILE_PATTERN)}) t WHERE NOT rejected"
+)
+
+TRIP_CSV_REJECTS_KEYS_SQL = (
+    f"SELECT file_path, line_no, line FROM ({_trip_lines_sql(landing.TRIP_FILE_PATTERN)}) t WHERE rejected"
+)
+
+TRIP_LOAD_FILE_REPORT_SQL = f"""
+SELECT file_path,
+       CASE WHEN errors_seen = 0 THEN 'LOADED' WHEN rows_loaded > 0 THEN 'PARTIALLY_LOADED'
+            ELSE 'LOAD_FAILED' END AS status,
+       rows_parsed, rows_loaded, errors_seen
+FROM (SELECT file_path, count(*) AS rows_parsed, count(*) FILTER (WHERE NOT rejected) AS rows_loaded,
+             count(*) FILTER (WHERE rejected) AS errors_seen
+      FROM ({_trip_lines_sql(landing.TRIP_FILE_PATTERN)}) t GROUP BY file_path) r
+"""
+
+TRIP_TRUNCATE_RELOAD_SQL = f"""
+SELECT 'first_load' AS stage, count(*) AS row_count FROM ({_trip_lines_sql(landing.TRIP_FILE_PATTERN)}) a WHERE NOT rejected
+UNION ALL SELECT 'after_truncate', 0
+UNION ALL SELECT 'reload', count(*) FROM ({_trip_lines_sql(None)}) b WHERE NOT rejected
+"""

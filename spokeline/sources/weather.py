@@ -16,9 +16,8 @@ RAW_COLUMNS = ["file_path", "element_index", "v"]
 def read_weather_files(spark: SparkSession, path: str) -> DataFrame:
     """Read every file below ``path`` whole, as ``(file_path, loaded_at, body)``."""
     return (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
+        spark.read.option("recursiveFileLookup", True)
+        .text(path, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
