@@ -50,7 +50,8 @@ def _blocks(queries: DataFrame, candidates: DataFrame, block_rows: int) -> DataF
     return qn.join(cn, "_group").select("_group", blocks("_nq").alias("_nqb"), blocks("_nc").alias("_ncb"))
 
 
-def _block_topk_fn(k: int, qkey: str, ckeys: list[str], self_pair: tuple[str, str] | None, out_cols):
+def _block_topk_fn(k: int, qkey: str, ckeys: list[str], self_pair: tuple[str, str] | None, out_cols,
+                   payload: list[str] = ()):
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
             return pd.DataFrame({name: [] for name in out_cols})
@@ -65,7 +66,7 @@ def _block_topk_fn(k: int, qkey: str, ckeys: list[str], self_pair: tuple[str, st
         kth = -np.partition(-S, kk - 1, axis=1)[:, kk - 1]
         qi, ci = np.nonzero((S >= kth[:, None]) & np.isfinite(S))
         hits = pd.DataFrame({qkey: q[qkey].to_numpy()[qi], "score": S[qi, ci]})
-        for col in ckeys:
+        for col in [*ckeys, *payload]:
             hits[col] = c[col].to_numpy()[ci]
         hits = hits.sort_values([qkey, "score", *ckeys], ascending=[True, False, *[True] * len(ckeys)])
         return hits.groupby(qkey, sort=False).head(k)[list(out_cols)]
@@ -84,12 +85,14 @@ def nearest(
     group: tuple[Column, Column] | None = None,
     exclude_same: tuple[str, str] | None = None,
     block_rows: int = BLOCK_ROWS,
+    payload: list[str] = (),
 ) -> DataFrame:
-    """Top ``k`` candidates per query: ``query_key, rank, *candidate_keys, score``.
+    """Top ``k`` candidates per query: ``query_key, rank, *candidate_keys, score, *payload``.
 
     ``group`` gives a (query, candidate) pair of columns that must be equal for a candidate to be
     considered; a NULL group matches nothing. ``exclude_same`` names a (query, candidate) column pair
-    whose equal values are not a match (a vector is not its own neighbour).
+    whose equal values are not a match (a vector is not its own neighbour). ``payload`` names
+    candidate columns carried to the output, so callers need no join back to the candidates.
     """
     qg, cg = group if group is not None else (F.lit(0), F.lit(0))
     q_extra = [exclude_same[0]] if exclude_same and exclude_same[0] != query_key else []
@@ -98,7 +101,7 @@ def nearest(
         query_key, *q_extra, qg.alias("_group"), F.col(query_vec).cast("array<double>").alias("_vec")
     ).where(F.col("_group").isNotNull())
     c = candidates.where(usable(F.col(candidate_vec))).select(
-        *candidate_keys, *c_extra, cg.alias("_group"), F.col(candidate_vec).cast("array<double>").alias("_vec")
+        *candidate_keys, *payload, *c_extra, cg.alias("_group"), F.col(candidate_vec).cast("array<double>").alias("_vec")
     ).where(F.col("_group").isNotNull())
 
     nb = broadcast_if_small(_blocks(q, c, block_rows))
@@ -117,9 +120,9 @@ def nearest(
     qtype = queries.schema[query_key].dataType
     out_schema = T.StructType(
         [T.StructField(query_key, qtype), T.StructField("score", T.DoubleType())]
-        + [T.StructField(x, key_types[x]) for x in candidate_keys]
+        + [T.StructField(x, key_types[x]) for x in [*candidate_keys, *payload]]
     )
-    fn = _block_topk_fn(k, query_key, candidate_keys, exclude_same, out_schema.fieldNames())
+    fn = _block_topk_fn(k, query_key, candidate_keys, exclude_same, out_schema.fieldNames(), list(payload))
     partial = (
         qb.groupBy("_group", "_qb", "_cb")
         .cogroup(cb.groupBy("_group", "_qb", "_cb"))
@@ -130,7 +133,7 @@ def nearest(
     return (
         partial.withColumn("rank", F.row_number().over(w).cast("bigint"))
         .where(F.col("rank") <= k)
-        .select(query_key, "rank", *candidate_keys, "score")
+        .select(query_key, "rank", *candidate_keys, "score", *payload)
     )
 
 

@@ -9,6 +9,8 @@ the option themselves before the session starts.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +50,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/spokeline/{job}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def conf_override(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings changed for the actions run inside the block, then restored."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
