@@ -93,3 +93,23 @@ def test_weather_files_read_whole(spark):
     files = read_weather_files(spark, root)
     assert files.count() == 1
     assert sorted(r.element_index for r in explode_weather(files).collect()) == [0, 1]
+
+
+def test_line_numbers_across_file_splits(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{root}/trips")
+    with open(f"{root}/trips/big.csv", "w") as fh:
+        for i in range(1, 20001):
+            fh.write(f"{i},2019-06-01 00:00:00\n")
+    with open(f"{root}/trips/small.csv", "w") as fh:
+        fh.write("a\nb\n")
+    from spokeline.session import conf_override
+
+    with conf_override(spark, {"spark.sql.files.maxPartitionBytes": "65536", "spark.sql.files.openCostInBytes": "0"}):
+        lines = landing.read_landing_lines(spark, root)
+        assert lines.rdd.getNumPartitions() >= 1
+        rows = lines.collect()
+    big = sorted((r.line_no, r.line) for r in rows if r.file_path.endswith("big.csv"))
+    assert big == [(i, f"{i},2019-06-01 00:00:00") for i in range(1, 20001)]
+    small = sorted((r.line_no, r.line) for r in rows if r.file_path.endswith("small.csv"))
+    assert small == [(1, "a"), (2, "b")]
