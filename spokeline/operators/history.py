@@ -277,8 +277,37 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         comparable(old.select(*cols)).withColumn("_n", F.lit(-1))
     )
     net = tagged.groupBy(*cols).agg(F.sum("_n").alias("_net")).where(F.col("_net") != 0)
-    return net.select(
+    net = net.select(
         F.when(F.col("_net") > 0, "insert").otherwise("delete").alias("change_type"),
         *cols,
-        F.explode(F.sequence(F.lit(1), F.abs(F.col("_net")))).alias("_copy"),
-    ).drop("_copy")
+        F.abs(F.col("_net")).alias("_copies"),
+    )
+    return repeat_rows(net, "_copies")
+
+
+# Copies one task emits for one row; rows repeated more often are spread over several tasks.
+COPIES_PER_TASK = 100_000
+
+
+def repeat_rows(df: DataFrame, count_col: str, per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """Each row repeated ``count_col`` times (the column itself is dropped).
+
+    A row repeated more than ``per_task`` times is first cut into pieces of at most ``per_task``
+    copies, the pieces are spread round-robin over the cluster, and each task repeats its pieces,
+    so one heavily duplicated row does not land on a single task.
+    """
+    n = F.col(count_col)
+    cols = [c for c in df.columns if c != count_col]
+    small = df.where(n <= per_task).select(*cols, F.explode(F.sequence(F.lit(1), n)).alias("_copy"))
+    pieces = df.where(n > per_task).select(
+        *cols,
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(0), ((n - 1) / per_task).cast("bigint")),
+                lambda i: F.least(F.lit(per_task).cast("bigint"), n - i * per_task),
+            )
+        ).alias("_piece"),
+    )
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = pieces.repartition(partitions).select(*cols, F.explode(F.sequence(F.lit(1), F.col("_piece"))).alias("_copy"))
+    return small.unionByName(large).drop("_copy")

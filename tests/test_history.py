@@ -115,3 +115,13 @@ def test_summary_refresh_follows_changes(spark, odd):
     trips.truncate()
     summary.refresh()
     assert summary.read().count() == 0
+
+
+def test_repeat_rows_spreads_heavy_rows(spark):
+    from spokeline.operators.history import repeat_rows
+
+    df = spark.createDataFrame([("hot", 2500), ("cold", 3), ("one", 1)], "k string, n long")
+    out = repeat_rows(df, "n", per_task=1000)
+    got = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
+    assert got == {"hot": 2500, "cold": 3, "one": 1}
+    assert out.columns == ["k"]
