@@ -81,6 +81,7 @@ class VersionedTable:
         self.path = f"{root.rstrip('/')}/{name}"
         self.root = root.rstrip("/")
         self.clock = clock
+        self._log: list[Commit] | None = None
 
     # -- log ---------------------------------------------------------------------------------
     @property
@@ -95,6 +96,17 @@ class VersionedTable:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def commits(self) -> list[Commit]:
+        """The log, oldest first. Read once per instance; this instance's own commits are added
+        as they are written (there is one writer per table)."""
+        if self._log is None:
+            self._log = self._read_log()
+        return list(self._log)
+
+    def refresh(self) -> None:
+        """Forget the cached log, e.g. after another process committed."""
+        self._log = None
+
+    def _read_log(self) -> list[Commit]:
         rows = self.history().orderBy("version").collect()
         return [
             Commit(
@@ -135,7 +147,9 @@ class VersionedTable:
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log_path
         )
-        return self.latest()
+        commit = Commit(version, row[2], statement_text, action, row[5], tuple(parts), dropped, schema)
+        self._log = [*commits, commit]
+        return commit
 
     def _write_part(self, df: DataFrame) -> str:
         part = f"{self.path}/parts/{uuid.uuid4().hex}"

@@ -39,6 +39,9 @@ class WeatherSummary:
 
     def refresh(self) -> str:
         """Bring the stored table up to date; returns 'none', 'incremental' or 'full'."""
+        # sources may have been changed by other writers: read their logs afresh
+        self.trips.refresh()
+        self.weather_raw.refresh()
         trips_now, weather_now = self.trips.latest(), self.weather_raw.latest()
         seen = self._sources_seen()
         stamp = {"trips": trips_now.version, "weather": weather_now.version}
