@@ -148,15 +148,25 @@ class AspectSentiment:
 
 
 class TermFilter:
-    """True when the text mentions any of the given terms."""
+    """True when the text mentions any of the given terms.
+
+    ``ignore`` lists fixed prompt wording (the template's literal parts) that is removed before
+    matching, so only the filled-in text decides.
+    """
 
     name = "term-filter"
 
-    def __init__(self, terms: list[str]):
+    def __init__(self, terms: list[str], ignore: list[str] | None = None):
         self.terms = terms
+        self.ignore = [p for p in (ignore or []) if p]
 
     def __call__(self, texts: list) -> list:
-        return [_count_terms(t, self.terms) > 0 for t in texts]
+        out = []
+        for t in texts:
+            for part in self.ignore:
+                t = t.replace(part, " ")
+            out.append(_count_terms(t, self.terms) > 0)
+        return out
 
 
 class ExtractiveCompleter:

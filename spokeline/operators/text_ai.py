@@ -6,6 +6,8 @@ NULL, empty and blank texts (ASCII or ideographic spaces) are never sent; their
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,7 +143,7 @@ def ai_filter(
 
     The default backend answers by term match, on the filled prompt's text part only.
     """
-    backend = backend or TermFilter(terms or [])
+    backend = backend or TermFilter(terms or [], ignore=re.split(r"\{\d+\}", template))
     prompted = df.withColumn("_prompt", F.when(~is_blank(text_col), fill_prompt(template, text_col)))
     out = apply_per_distinct(prompted, "_prompt", backend, T.BooleanType(), "_keep", "_filter_error", store_path)
     return out.where(F.col("_keep")).drop("_prompt", "_keep", "_filter_error")

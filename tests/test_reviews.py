@@ -108,3 +108,10 @@ def test_keywords_and_replies(spark, odd):
     rep = reviews.draft_reply(spark, odd)
     rows = rep.where(~is_blank("review_text")).select("auto_reply").collect()
     assert rows and all(r.auto_reply and r.auto_reply.startswith("Dear customer") for r in rows)
+
+
+def test_default_filter_judges_the_text_not_the_prompt(spark):
+    # made-up reviews for the test
+    df = spark.createDataFrame([(1, "The fee was too high"), (2, "Nice ride by the river")], "id long, t string")
+    kept = text_ai.ai_filter(df, reviews.PRICING_PROMPT, "t", terms=["fee", "price"])
+    assert [r.id for r in kept.collect()] == [1]
