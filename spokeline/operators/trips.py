@@ -97,6 +97,31 @@ def station_map(trips: DataFrame, k: int = 100) -> DataFrame:
     return top_k(per_station, order, k).dropna(subset=["lat", "lon"])
 
 
+def route_counts(trips: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` busiest (start, end) station-name routes with mean great-circle km.
+
+    Routes are at most stations squared, so the grouping is map-side combined; the top ``k`` is a
+    distributed top-k, not a global sort.
+    """
+    per_route = trips.groupBy("start_station_name", "end_station_name").agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.avg(
+            haversine_km(
+                "start_station_latitude",
+                "start_station_longitude",
+                "end_station_latitude",
+                "end_station_longitude",
+            )
+        ).alias("avg_distance_km"),
+    )
+    order = [
+        F.col("rides").desc(),
+        F.col("start_station_name").asc_nulls_last(),
+        F.col("end_station_name").asc_nulls_last(),
+    ]
+    return top_k(per_route, order, k)
+
+
 def row_count(df: DataFrame, name: str = "num_rows") -> DataFrame:
     """One row with the number of rows of ``df``."""
     return df.agg(F.count(F.lit(1)).alias(name))

@@ -48,6 +48,11 @@ def trip_distance_km(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.trip_distance(_trips(spark, data_dir))
 
 
+def station_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 busiest start-to-end station routes with their mean distance."""
+    return ops.route_counts(_trips(spark, data_dir), 100)
+
+
 def trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in the trip table."""
     return ops.row_count(_trips(spark, data_dir))
@@ -104,3 +109,14 @@ FROM (SELECT *, {_H_SQL} AS h FROM bike_trips) t
 """
 
 TRIP_COUNT_SQL = "SELECT count(*) AS num_rows FROM bike_trips"
+
+STATION_ROUTE_COUNTS_SQL = f"""
+SELECT * FROM (
+  SELECT start_station_name, end_station_name, rides, avg_distance_km,
+         row_number() OVER (ORDER BY rides DESC, start_station_name ASC NULLS LAST,
+                                     end_station_name ASC NULLS LAST) AS rank
+  FROM (SELECT start_station_name, end_station_name, count(*) AS rides,
+               avg({_HAVERSINE_SQL}) AS avg_distance_km
+        FROM (SELECT *, {_H_SQL} AS h FROM bike_trips) t GROUP BY 1, 2) r
+) x WHERE rank <= 100
+"""

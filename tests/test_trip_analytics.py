@@ -22,6 +22,7 @@ CASES = [
     (trips.station_map, trips.STATION_MAP_SQL),
     (trips.trip_distance_km, trips.TRIP_DISTANCE_KM_SQL),
     (trips.trip_count, trips.TRIP_COUNT_SQL),
+    (trips.station_route_counts, trips.STATION_ROUTE_COUNTS_SQL),
     (weather.weather_view, weather.WEATHER_VIEW_SQL),
     (weather.weather_month_filter, weather.WEATHER_MONTH_FILTER_SQL),
     (weather.trip_weather_pairs, weather.TRIP_WEATHER_PAIRS_SQL),
@@ -35,7 +36,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:8] + CASES[11:12], ids=lambda x: getattr(x, "__name__", "sql"))
+@pytest.mark.parametrize("job,sql", CASES[:9] + CASES[12:13], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
 
