@@ -145,6 +145,7 @@ def ivf_nearest(
     n_lists: int | None = None,
     target_recall: float = 0.95,
     calibration_queries: int = 256,
+    train_points_per_list: int = 64,
     seed: int = 7,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
@@ -155,6 +156,11 @@ def ivf_nearest(
     lists with the exact blocked search above, so returned scores are exact cosines and only
     neighbours stored outside the probed lists can be missed.
 
+    The list centroids are trained on a random sample of about ``train_points_per_list`` vectors
+    per list (all vectors when there are fewer); every vector is then assigned and searched. The
+    centroid matrix (``n_lists`` x dimension, growing with the square root of the collection) is
+    shipped once per executor as a broadcast variable.
+
     ``n_probe`` is calibrated, not guessed: for a random sample of about ``calibration_queries``
     queries the exact neighbours are computed, and ``n_probe`` is the smallest number of lists that
     contains at least ``target_recall`` of them. Data without cluster structure therefore probes
@@ -173,18 +179,20 @@ def ivf_nearest(
             base.withColumnRenamed(key, qkey), base, k, qkey, [key], "_v", "_v", exclude_same=(qkey, key)
         ).withColumnRenamed(qkey, "query_id")
     n_lists = min(n, n_lists or max(1, int(round(math.sqrt(n)))))
+    training = unit.sample(fraction=min(1.0, train_points_per_list * n_lists / n), seed=seed)
     model = KMeans(k=n_lists, seed=seed, maxIter=15, featuresCol="_f").fit(
-        unit.select(array_to_vector("_u").alias("_f"))
+        training.select(array_to_vector("_u").alias("_f"))
     )
     centers = np.array([c for c in model.clusterCenters()], dtype=np.float64)
     centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
     n_lists = centers.shape[0]
+    shared = vectors.sparkSession.sparkContext.broadcast(centers)
 
     def lists_udf(m: int):
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
         def nearest_lists(u: pd.Series) -> pd.Series:
             U = np.array(u.tolist(), dtype=np.float64)
-            order = np.argsort(-(U @ centers.T), axis=1, kind="stable")[:, :m]
+            order = np.argsort(-(U @ shared.value.T), axis=1, kind="stable")[:, :m]
             return pd.Series(list(order.astype(np.int32)))
 
         return nearest_lists
