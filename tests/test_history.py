@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_history_jobs_match_reference_sql(spark, odd, job, sql):
+def test_history_jobs_match_duckdb_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
 
 

@@ -1,4 +1,4 @@
-"""Trip CSV loads: reference SQL on the landing tables and dialect edge cases on hand-built lines."""
+"""Trip CSV loads: DuckDB SQL on the landing tables and dialect edge cases on hand-built lines."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_loads_match_reference_sql(spark, data_root, scale, job, sql):
+def test_loads_match_duckdb_sql(spark, data_root, scale, job, sql):
     d = os.path.join(data_root, scale)
     assert_same_rows(job(spark, d), d, sql)
 

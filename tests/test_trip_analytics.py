@@ -1,4 +1,4 @@
-"""Trip and weather analytics against their reference SQL, plus edge cases on hand-built rows."""
+"""Trip and weather analytics against their DuckDB SQL, plus edge cases on hand-built rows."""
 
 from __future__ import annotations
 
@@ -32,12 +32,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_duckdb_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES[:9] + CASES[12:13], ids=lambda x: getattr(x, "__name__", "sql"))
-def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
 
 
