@@ -221,6 +221,20 @@ class VersionedTable:
         text = statement_text or f"insert into {self.name}"
         return self._commit("insert", text, [*base.parts, part], base.schema)
 
+    def append_files(self, path: str, statement_text: str | None = None) -> Commit:
+        """Insert the rows of an already written Parquet folder without copying them.
+
+        The folder becomes one more part of the table (it must hold at least the table's columns;
+        extra columns are not read). Nothing happens when ``path`` does not exist (an empty load).
+        """
+        base = self.latest()
+        if base.dropped:
+            raise TableDroppedError(f"table {self.name} does not exist (dropped)")
+        if not path_exists(self.spark, path):
+            return base
+        text = statement_text or f"insert into {self.name} from files"
+        return self._commit("insert", text, [*base.parts, path], base.schema)
+
     def update(self, assignments: dict[str, Column], statement_text: str | None = None) -> Commit:
         """``UPDATE t SET c = expr, ...`` on every row, as one new part."""
         base = self.latest()
@@ -260,6 +274,13 @@ class VersionedTable:
         return other
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def latest_statement_like(history: DataFrame, prefix: str = "update") -> DataFrame:
     """The most recent log row whose statement text starts with ``prefix`` (case-insensitive)."""
     return (

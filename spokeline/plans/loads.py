@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from spokeline.operators.history import VersionedTable
 from spokeline.session import configure, new_work_dir
-from spokeline.sources import landing, plain_table
+from spokeline.sources import landing
 from spokeline.tables import TRIP_SCHEMA, read_table
 
 
@@ -25,16 +26,20 @@ def _staged_load(spark: SparkSession, data_dir: str, job: str, pattern=landing.T
 
 
 def run_trip_load(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The full load: trip table appended, quarantine and per-file report written."""
+    """The full load: trip table appended, quarantine and per-file report written.
+
+    The lines are parsed once; the loaded rows become a part of the trip table as written (no copy),
+    and the quarantine and report are derived from the same staged parse.
+    """
     work = new_work_dir(spark, "trip_csv_load")
-    staging = landing.ingest_trip_lines(_lines(spark, data_dir), work)["staging"]
-    table = f"{work}/trips"
-    plain_table.create_empty(spark, table, TRIP_SCHEMA)
-    plain_table.append(landing.loaded_rows(spark, staging), table)
-    landing.rejected_lines(spark, staging).write.mode("append").parquet(f"{work}/quarantine")
-    landing.load_report(spark, staging).write.mode("append").parquet(f"{work}/load_report")
+    staged = landing.ingest_trip_lines(_lines(spark, data_dir), work)
+    table = VersionedTable(spark, work, "trips")
+    table.create_empty(TRIP_SCHEMA, "create table trips")
+    table.append_files(staged["loaded"], "copy into trips from @landing pattern='.*csv.*'")
+    landing.rejected_lines(spark, staged["staging"]).write.mode("append").parquet(f"{work}/quarantine")
+    landing.load_report(spark, staged["staging"]).write.mode("append").parquet(f"{work}/load_report")
     return {
-        "trips": plain_table.read(spark, table, TRIP_SCHEMA),
+        "trips": table.current(),
         "rejects": spark.read.parquet(f"{work}/quarantine"),
         "report": spark.read.parquet(f"{work}/load_report"),
     }
@@ -59,18 +64,18 @@ def trip_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, truncate, reload without a pattern; the row count after each stage."""
     spark = configure(spark)
     work = new_work_dir(spark, "trip_truncate_reload")
-    table = f"{work}/trips"
     lines = _lines(spark, data_dir)
+    table = VersionedTable(spark, work, "trips")
+    table.create_empty(TRIP_SCHEMA, "create table trips")
     counts = []
-    plain_table.create_empty(spark, table, TRIP_SCHEMA)
-    first = landing.ingest_trip_lines(lines, f"{work}/first")["staging"]
-    plain_table.append(landing.loaded_rows(spark, first), table)
-    counts.append(("first_load", plain_table.count_rows(spark, table, TRIP_SCHEMA)))
-    plain_table.truncate(spark, table, TRIP_SCHEMA)
-    counts.append(("after_truncate", plain_table.count_rows(spark, table, TRIP_SCHEMA)))
-    again = landing.ingest_trip_lines(lines, f"{work}/reload", pattern=None)["staging"]
-    plain_table.append(landing.loaded_rows(spark, again), table)
-    counts.append(("reload", plain_table.count_rows(spark, table, TRIP_SCHEMA)))
+    first = landing.ingest_trip_lines(lines, f"{work}/first")
+    table.append_files(first["loaded"], "copy into trips from @landing pattern='.*csv.*'")
+    counts.append(("first_load", table.current().count()))
+    table.truncate("truncate table trips")
+    counts.append(("after_truncate", table.current().count()))
+    again = landing.ingest_trip_lines(lines, f"{work}/reload", pattern=None)
+    table.append_files(again["loaded"], "copy into trips from @landing")
+    counts.append(("reload", table.current().count()))
     schema = T.StructType(
         [T.StructField("stage", T.StringType()), T.StructField("row_count", T.LongType())]
     )
