@@ -65,6 +65,25 @@ def observations_in_month(view: DataFrame, year: int, month: int) -> DataFrame:
     ).select("observation_time", "weather_conditions", "temp")
 
 
+def store_observations(view: DataFrame, path: str) -> None:
+    """Write typed observations partitioned by ``obs_month`` (first day of the month, as text).
+
+    Month filters on the stored table then prune whole folders instead of parsing every body.
+    """
+    month = F.date_format(F.col("observation_time"), "yyyy-MM")
+    view.withColumn("obs_month", month).write.mode("overwrite").partitionBy("obs_month").parquet(path)
+
+
+def stored_observations_in_month(spark, path: str, year: int, month: int) -> DataFrame:
+    """Rows of one month from :func:`store_observations` output, read by partition pruning.
+
+    The month partition is selected by its folder value and the half-open time range is still
+    applied, so the result equals :func:`observations_in_month` on the view.
+    """
+    stored = spark.read.parquet(path).where(F.col("obs_month") == f"{year:04d}-{month:02d}")
+    return observations_in_month(stored, year, month)
+
+
 def trip_weather_pairs(trips: DataFrame, view: DataFrame) -> DataFrame:
     """Each trip left-joined to the observations in its start hour: one row per matching pair.
 

@@ -46,6 +46,13 @@ def weather_month_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.observations_in_month(view(spark, data_dir), 2019, 3)
 
 
+def weather_observations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the typed view partitioned by month, then read March 2019 by partition pruning."""
+    path = f"{new_work_dir(spark, 'weather_observations_by_month')}/observations"
+    ops.store_observations(view(spark, data_dir), path)
+    return ops.stored_observations_in_month(spark, path, 2019, 3)
+
+
 def trip_weather_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips left-joined to the observations of their start hour."""
     trips = read_table(configure(spark), data_dir, "bike_trips")

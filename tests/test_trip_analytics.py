@@ -99,3 +99,10 @@ def test_hourly_stats_null_hour_and_empty_average(spark):
 def test_trip_table_schema_has_load_time():
     assert TRIP_TABLE_SCHEMA.fieldNames()[-1] == "loaded_at"
     assert F is not None
+
+
+def test_stored_month_read_prunes_partitions(spark, odd):
+    df = weather.weather_observations_by_month(spark, odd)
+    assert_same_rows(df, odd, weather.WEATHER_MONTH_FILTER_SQL)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(obs_month" in plan and "2019-03" in plan
