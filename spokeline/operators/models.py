@@ -14,6 +14,7 @@ keep every job runnable in tests and are not meant to match a language model in
 from __future__ import annotations
 
 import hashlib
+import importlib
 import re
 from collections.abc import Callable, Iterator
 
@@ -195,6 +196,35 @@ class ExtractiveCompleter:
         return out
 
 
+# Session settings that name a backend factory as ``module:attribute`` (called with no arguments).
+MODEL_SETTINGS = {
+    "embedding": "spokeline.model.embedding",
+    "completion": "spokeline.model.completion",
+    "translation": "spokeline.model.translation",
+    "sentiment": "spokeline.model.sentiment",
+    "classification": "spokeline.model.classification",
+    "aspects": "spokeline.model.aspects",
+}
+
+DEFAULT_BACKENDS: dict[str, Callable[[], Backend]] = {
+    "embedding": lambda: HashingEmbedder(256),
+    "completion": ExtractiveCompleter,
+    "translation": GlossaryTranslator,
+    "sentiment": LexiconSentiment,
+    "classification": TermClassifier,
+    "aspects": AspectSentiment,
+}
+
+
+def configured_backend(spark, role: str) -> Backend:
+    """The backend for ``role``: the factory named in the session setting, else the default."""
+    spec = spark.conf.get(MODEL_SETTINGS[role], None)
+    if not spec:
+        return DEFAULT_BACKENDS[role]()
+    module, _, attr = spec.partition(":")
+    return getattr(importlib.import_module(module), attr)()
+
+
 def _run_backend(backend: Backend, retries: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def call(inputs: list) -> list:
         last = None

@@ -10,6 +10,7 @@ from spokeline.functions import fill_prompt, is_blank, normalize_escapes
 from spokeline.operators import lexicons as lex
 from spokeline.operators import text_ai
 from spokeline.operators.chunking import fixed_windows
+from spokeline.operators.models import configured_backend
 from spokeline.session import configure, new_work_dir
 from spokeline.tables import read_table
 
@@ -25,6 +26,10 @@ REPLY_PROMPT = (
 )
 
 
+def _model(spark: SparkSession, role: str):
+    return configured_backend(spark, role)
+
+
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(configure(spark), data_dir, "user_reviews")
 
@@ -51,7 +56,7 @@ def split_text_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_translation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review translated from Japanese to English."""
-    out = text_ai.translate(_reviews(spark, data_dir), "review_text", "translation",
+    out = text_ai.translate(_reviews(spark, data_dir), "review_text", "translation", _model(spark, "translation"),
                             store_path=_store(spark, "review_translation", "translations"))
     return out.select("review_id", "review_text", "translation", F.col("translation_error").alias("error"))
 
@@ -59,15 +64,15 @@ def review_translation(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment in [-1, 1] of each review's English translation."""
     store = new_work_dir(spark, "review_sentiment")
-    t = text_ai.translate(_reviews(spark, data_dir), "review_text", "_en", store_path=f"{store}/translations")
-    s = text_ai.sentiment(t, "_en", "sentiment_score", store_path=f"{store}/sentiment")
+    t = text_ai.translate(_reviews(spark, data_dir), "review_text", "_en", _model(spark, "translation"), store_path=f"{store}/translations")
+    s = text_ai.sentiment(t, "_en", "sentiment_score", _model(spark, "sentiment"), store_path=f"{store}/sentiment")
     return s.select("review_id", "sentiment_score")
 
 
 def review_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """One of five categories per review (NULL for blank text), with a per-row error."""
     out = text_ai.classify(_reviews(spark, data_dir), "review_text", CATEGORIES, "category",
-                           store_path=_store(spark, "review_category", "labels"))
+                           _model(spark, "classification"), store_path=_store(spark, "review_category", "labels"))
     return out.select("review_id", "category", "error")
 
 
@@ -75,8 +80,8 @@ def review_aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment toward four aspects for every review with text, on its English translation."""
     store = new_work_dir(spark, "review_aspect_sentiment")
     reviews = _reviews(spark, data_dir).where(~is_blank("review_text"))
-    t = text_ai.translate(reviews, "review_text", "_en", store_path=f"{store}/translations")
-    out = text_ai.entity_sentiment(t, "_en", ASPECTS, store_path=f"{store}/aspects")
+    t = text_ai.translate(reviews, "review_text", "_en", _model(spark, "translation"), store_path=f"{store}/translations")
+    out = text_ai.entity_sentiment(t, "_en", ASPECTS, _model(spark, "aspects"), store_path=f"{store}/aspects")
     return out.select("review_id", "entity", "sentiment")
 
 
@@ -84,7 +89,7 @@ def pricing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews a model judges to talk about pricing, asked on the English translation."""
     store = new_work_dir(spark, "pricing_reviews")
     reviews = _reviews(spark, data_dir)
-    t = text_ai.translate(reviews, "review_text", "_en", store_path=f"{store}/translations")
+    t = text_ai.translate(reviews, "review_text", "_en", _model(spark, "translation"), store_path=f"{store}/translations")
     kept = text_ai.ai_filter(t, PRICING_PROMPT, "_en", terms=lex.CATEGORY_TERMS["price"],
                              store_path=f"{store}/filter")
     return kept.select(*reviews.columns)
@@ -99,9 +104,9 @@ def draft_reply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reply draft per review as ``auto_reply``: greeting, thanks or apology, an improvement."""
     store = new_work_dir(spark, "draft_reply")
     r = _reviews(spark, data_dir)
-    c = text_ai.classify(r, "review_text", CATEGORIES, "_category", store_path=f"{store}/labels")
-    t = text_ai.translate(c.drop("error"), "review_text", "_en", store_path=f"{store}/translations")
-    s = text_ai.sentiment(t, "_en", "_score", store_path=f"{store}/sentiment")
+    c = text_ai.classify(r, "review_text", CATEGORIES, "_category", _model(spark, "classification"), store_path=f"{store}/labels")
+    t = text_ai.translate(c.drop("error"), "review_text", "_en", _model(spark, "translation"), store_path=f"{store}/translations")
+    s = text_ai.sentiment(t, "_en", "_score", _model(spark, "sentiment"), store_path=f"{store}/sentiment")
     out = text_ai.draft_reply(s, "_category", "_score", "auto_reply")
     return out.select(*r.columns, "auto_reply")
 
@@ -111,7 +116,7 @@ def ai_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _reviews(spark, data_dir).withColumn(
         "prompt", F.when(~is_blank("review_text"), fill_prompt(KEYWORD_PROMPT, "review_text"))
     )
-    out = text_ai.complete(r, "prompt", "response", store_path=_store(spark, "ai_complete", "responses"))
+    out = text_ai.complete(r, "prompt", "response", backend=_model(spark, "completion"), store_path=_store(spark, "ai_complete", "responses"))
     return out.select("review_id", "prompt", "response", "model", F.col("response_error").alias("error"))
 
 
@@ -120,14 +125,14 @@ def review_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_work_dir(spark, "review_enrichment")
     r = _reviews(spark, data_dir)
     kw = text_ai.extract_keywords(r, "review_text", "extracted_word")
-    c = text_ai.classify(kw, "review_text", CATEGORIES, "category", store_path=f"{store}/labels")
+    c = text_ai.classify(kw, "review_text", CATEGORIES, "category", _model(spark, "classification"), store_path=f"{store}/labels")
     c = c.withColumnRenamed("error", "category_error")
-    t = text_ai.translate(c, "review_text", "translation", store_path=f"{store}/translations")
-    s = text_ai.sentiment(t, "translation", "sentiment_score", store_path=f"{store}/sentiment")
+    t = text_ai.translate(c, "review_text", "translation", _model(spark, "translation"), store_path=f"{store}/translations")
+    s = text_ai.sentiment(t, "translation", "sentiment_score", _model(spark, "sentiment"), store_path=f"{store}/sentiment")
     replied = text_ai.draft_reply(s, "category", "sentiment_score", "auto_reply")
     aspects = text_ai.entity_sentiment(
         t.where(~is_blank("review_text")).select("review_id", "translation"), "translation", ASPECTS,
-        store_path=f"{store}/aspects",
+        _model(spark, "aspects"), store_path=f"{store}/aspects",
     )
     per_review = aspects.groupBy("review_id").agg(
         F.map_from_entries(F.collect_list(F.struct("entity", "sentiment"))).alias("aspect_sentiment")

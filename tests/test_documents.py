@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spokeline.operators import rag
-from spokeline.operators.chunking import split_recursive
+from spokeline.operators.chunking import split_recursive, split_spans
 from spokeline.plans import documents as D
 from spokeline.sources.documents import docx_pages
 
@@ -86,20 +86,19 @@ def test_chunk_laws(spark, sf001):
             assert ch in joined
 
 
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=st.sampled_from(list("ab #\n.あい")), min_size=0, max_size=1500),
        st.integers(min_value=20, max_value=300))
 def test_splitter_properties(text, size):
     overlap = size // 10
+    spans = split_spans(text, size, overlap)
     chunks = split_recursive(text, size, overlap)
-    assert all(len(c) <= size for c in chunks)
-    assert "".join(chunks).count("a") >= text.count("a")
-    # chunks in order: removing each chunk's overlap with the previous gives the text back
-    rebuilt = chunks[0] if chunks else ""
-    for prev, cur in zip(chunks, chunks[1:]):
-        shared = next(k for k in range(min(len(prev), len(cur), overlap), -1, -1) if prev.endswith(cur[:k]) or k == 0)
-        rebuilt += cur[shared:]
-    assert rebuilt == text
+    assert chunks == [text[a:b] for a, b in spans]
+    assert all(b - a <= size for a, b in spans)
+    # in order, covering the whole text, neighbours sharing at most `overlap` characters
+    assert spans[0][0] == 0 and spans[-1][1] == len(text)
+    for (a1, b1), (a2, b2) in zip(spans, spans[1:]):
+        assert a1 <= a2 and b1 <= b2 and a2 <= b1 and b1 - a2 <= overlap
 
 
 def test_splitter_edges():

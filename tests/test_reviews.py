@@ -115,3 +115,17 @@ def test_default_filter_judges_the_text_not_the_prompt(spark):
     df = spark.createDataFrame([(1, "The fee was too high"), (2, "Nice ride by the river")], "id long, t string")
     kept = text_ai.ai_filter(df, reviews.PRICING_PROMPT, "t", terms=["fee", "price"])
     assert [r.id for r in kept.collect()] == [1]
+
+
+def upper_backend():
+    """A made-up translation backend for the test: upper-cases the text."""
+    return lambda texts: [t.upper() for t in texts]
+
+
+def test_backend_is_configured_by_session_setting(spark, odd):
+    spark.conf.set("spokeline.model.translation", "tests.test_reviews:upper_backend")
+    try:
+        out = reviews.review_translation(spark, odd).where("translation is not null").first()
+    finally:
+        spark.conf.unset("spokeline.model.translation")
+    assert out.translation == out.review_text.upper()
