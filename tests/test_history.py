@@ -125,3 +125,8 @@ def test_repeat_rows_spreads_heavy_rows(spark):
     got = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
     assert got == {"hot": 2500, "cold": 3, "one": 1}
     assert out.columns == ["k"]
+
+
+def test_latest_update_statement_is_the_rename(spark, odd):
+    row = history.latest_update_statement(spark, odd).collect()
+    assert len(row) == 1 and row[0].statement_text.startswith("update trips set start_station_name")
