@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spokeline.operators import rag
 from spokeline.operators.chunking import split_recursive, split_spans
 from spokeline.plans import documents as D
-from spokeline.sources.documents import docx_pages
+from spokeline.sources.documents import docx_pages, parse_documents
 
 W_NS = 'xmlns:w="http://schemas.openxmlformats.org/wordprocessingml/2006/main"'
 
@@ -40,6 +40,25 @@ def test_docx_pages_markdown_and_breaks():
     assert pages == ["# Title\n\nFirst para.", "", "- item"]
 
 
+def test_docx_parse_options():
+    body = _p("Title", "Heading1") + _p("First para.") + PAGE_BREAK + _p("item", "ListParagraph")
+    doc = _docx(body)
+    assert docx_pages(doc, mode="ocr") == ["Title\n\nFirst para.", "item"]
+    assert docx_pages(doc, page_split=False) == ["# Title\n\nFirst para.\n\n- item"]
+    assert docx_pages(doc, mode="OCR", page_split=False) == ["Title\n\nFirst para.\n\nitem"]
+    with pytest.raises(ValueError):
+        docx_pages(doc, mode="table")
+
+
+def test_parse_options_reach_the_executors(spark):
+    doc = _docx(_p("A", "Heading2") + PAGE_BREAK + _p("B"))
+    files = spark.createDataFrame([("/x/a.docx", bytearray(doc))], "file_path string, content binary")
+    one = parse_documents(files, mode="ocr", page_split=False).collect()[0]
+    assert one.page_count == 1 and [p.content for p in one.pages] == ["A\n\nB"]
+    split = parse_documents(files).collect()[0]
+    assert [p.content for p in split.pages] == ["## A", "B"]
+
+
 def _strip_markdown(s: str) -> str:
     s = re.sub(r"(?m)^(#{1,6} |- )", "", s)
     return re.sub(r"\s", "", s)
