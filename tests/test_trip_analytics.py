@@ -106,3 +106,18 @@ def test_stored_month_read_prunes_partitions(spark, odd):
     assert_same_rows(df, odd, weather.WEATHER_MONTH_FILTER_SQL)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(obs_month" in plan and "2019-03" in plan
+
+
+def test_broadcast_guard_checks_rows_and_bytes(spark):
+    from spokeline.operators.joins import broadcast_if_small, row_bytes
+
+    df = spark.createDataFrame(
+        [(1, "a" * 1000, [1.0, 2.0]), (2, None, None)], "k int, text string, v array<double>"
+    )
+    sizes = sorted(r[0] for r in df.select(row_bytes(df).alias("b")).collect())
+    assert sizes[0] == 16 + 4 and sizes[1] >= 16 + 4 + 1000
+    assert broadcast_if_small(df) is not df
+    assert broadcast_if_small(df, max_rows=1) is df
+    assert broadcast_if_small(df, max_bytes=500) is df
+    joined = df.join(broadcast_if_small(df.select("k")), "k")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
