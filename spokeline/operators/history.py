@@ -10,7 +10,8 @@ visible, and a retried task only rewrites files inside its own uncommitted part.
 * ``truncate`` commits a version with no parts; ``drop`` hides the table until ``undrop``;
 * ``restore`` commits an earlier version's parts as the newest version, so history is kept and no
   data is copied;
-* ``clone`` copies the current rows into a new table of its own, with its own log.
+* ``clone`` copies the current rows into a new table of its own, with its own log;
+* ``changes`` gives the row changes between two versions, reading only the parts that differ.
 
 There is one writer per table; the log is metadata (one row per commit) and is read on the driver.
 """
@@ -20,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -160,20 +162,52 @@ class VersionedTable:
     def _read(self, commit: Commit) -> DataFrame:
         if commit.dropped:
             raise TableDroppedError(f"table {self.name} does not exist (dropped)")
-        if not commit.parts:
-            return self.spark.createDataFrame([], commit.schema)
-        return self.spark.read.schema(commit.schema).parquet(*commit.parts)
+        return self._read_parts(commit.parts, commit.schema)
+
+    def _read_parts(self, parts, schema: T.StructType) -> DataFrame:
+        """Rows of ``parts`` as a multiset: a part listed twice contributes its rows twice."""
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        counts = Counter(parts)
+        df = self.spark.read.schema(schema).parquet(*counts)
+        for part, n in counts.items():
+            for _ in range(n - 1):
+                df = df.unionByName(self.spark.read.schema(schema).parquet(part))
+        return df
 
     def current(self) -> DataFrame:
         """Rows of the newest version; fails if the table is dropped."""
         return self._read(self.latest())
 
-    def at_version(self, version: int) -> DataFrame:
+    def commit_of(self, version: int) -> Commit:
         for c in self.commits():
             if c.version == version:
-                return self._read(c)
+                return c
         raise VersionNotFoundError(f"table {self.name} has no version {version}")
 
+    def at_version(self, version: int) -> DataFrame:
+        return self._read(self.commit_of(version))
+
+    def changes(self, from_version: int, to_version: int | None = None, columns: list[str] | None = None) -> DataFrame:
+        """Row changes from ``from_version`` to ``to_version`` (default: the newest), as in
+        :func:`row_changes`, on ``columns`` (default: all).
+
+        Parts are immutable, so a part in both versions contributes the same rows to both and cancels
+        exactly; only the parts that differ are read. After an append that is the new part alone,
+        however large the table.
+        """
+        old = self.commit_of(from_version)
+        new = self.latest() if to_version is None else self.commit_of(to_version)
+        for c in (old, new):
+            if c.dropped:
+                raise TableDroppedError(f"table {self.name} does not exist at version {c.version} (dropped)")
+        removed = list((Counter(old.parts) - Counter(new.parts)).elements())
+        added = list((Counter(new.parts) - Counter(old.parts)).elements())
+        cols = columns or [f.name for f in new.schema.fields]
+        return row_changes(
+            self._read_parts(removed, old.schema).select(*cols), self._read_parts(added, new.schema).select(*cols)
+        )
+
     def version_before_statement(self, statement_id: str) -> Commit:
         """The version in effect just before ``statement_id`` ran."""
         commits = self.commits()

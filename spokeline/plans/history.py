@@ -16,7 +16,6 @@ from spokeline.operators.history import (
     TableDroppedError,
     VersionedTable,
     latest_statement_like,
-    row_changes,
 )
 from spokeline.operators.trips import top_stations
 from spokeline.operators.weather import trips_by_weather, weather_view
@@ -133,7 +132,7 @@ def trips_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = _trip_table(spark, data_dir, "trips_change_feed")
     before = trips.latest().version
     _oops_update(trips)
-    return row_changes(trips.at_version(before), trips.current())
+    return trips.changes(before)
 
 
 # The hand-typed trip the worksheet inserts ten times; omitted columns are NULL.

@@ -130,3 +130,30 @@ def test_repeat_rows_spreads_heavy_rows(spark):
 def test_latest_update_statement_is_the_rename(spark, odd):
     row = history.latest_update_statement(spark, odd).collect()
     assert len(row) == 1 and row[0].statement_text.startswith("update trips set start_station_name")
+
+
+def _bag(df):
+    return sorted(tuple(str(x) for x in r) for r in df.collect())
+
+
+def test_changes_read_only_differing_parts_and_equal_full_diff(spark):
+    t = _table(spark, [("a", 1), ("b", 2)])
+    v0 = t.latest().version
+    t.append(spark.createDataFrame([("c", 3), ("a", 1)], "k string, n bigint"))
+    t.update({"n": F.col("n") + 10})
+    t.restore(t.commit_of(v0 + 1))
+    staged = new_work_dir(spark, "staged")
+    spark.createDataFrame([("d", 4)], "k string, n bigint").write.parquet(staged)
+    t.append_files(staged)
+    t.append_files(staged)
+    assert _bag(t.current()).count(("d", "4")) == 2
+    versions = [c.version for c in t.commits()]
+    for i in versions:
+        for j in versions:
+            assert _bag(t.changes(i, j)) == _bag(row_changes(t.at_version(i), t.at_version(j))), (i, j)
+    # an append is read as its new part only
+    appended = t.commit_of(v0 + 1).parts[-1]
+    files = t.changes(v0, v0 + 1).inputFiles()
+    assert files and all(appended.rstrip("/").split("/")[-1] in f for f in files)
+    with pytest.raises(VersionNotFoundError):
+        t.changes(99)
