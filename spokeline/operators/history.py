@@ -208,6 +208,15 @@ class VersionedTable:
             self._read_parts(removed, old.schema).select(*cols), self._read_parts(added, new.schema).select(*cols)
         )
 
+    def added_rows(self, from_version: int, to_version: int | None = None) -> DataFrame:
+        """Rows of the parts in ``to_version`` (default: the newest) that ``from_version`` lacks.
+
+        When only inserts happened in between, these are exactly the inserted rows.
+        """
+        old = self.commit_of(from_version)
+        new = self.latest() if to_version is None else self.commit_of(to_version)
+        return self._read_parts(list((Counter(new.parts) - Counter(old.parts)).elements()), new.schema)
+
     def version_before_statement(self, statement_id: str) -> Commit:
         """The version in effect just before ``statement_id`` ran."""
         commits = self.commits()

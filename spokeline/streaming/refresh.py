@@ -58,11 +58,7 @@ class WeatherSummary:
             )
         )
         if appended_only:
-            old_parts = set(next(c for c in self.trips.commits() if c.version == seen["trips"]).parts)
-            new_parts = [p for p in trips_now.parts if p not in old_parts]
-            delta = self._compute(
-                self.trips.spark.read.schema(trips_now.schema).parquet(*new_parts)
-            )
+            delta = self._compute(self.trips.added_rows(seen["trips"], trips_now.version))
             merged = (
                 self.table.current()
                 .unionByName(delta)
