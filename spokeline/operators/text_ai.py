@@ -149,39 +149,46 @@ def ai_filter(
     return out.where(F.col("_keep")).drop("_prompt", "_keep", "_filter_error")
 
 
+def _text_key(col: str) -> list[Column]:
+    # 96 bits of two independent hashes: a billion distinct texts collide with odds near 1e-11
+    return [F.xxhash64(col).alias("_k1"), F.hash(col).alias("_k2")]
+
+
 def extract_keywords(df: DataFrame, text_col: str, out_col: str = "extracted_word", k: int = 3) -> DataFrame:
     """A few keywords per text: its top ``k`` terms by TF-IDF over all distinct texts.
 
     Terms are lower-cased Latin words of three letters or more, and runs of kanji or katakana of
     two characters or more. Document frequencies are one distributed aggregation; the top ``k`` per
-    text is a window over that text's terms only.
+    text is a window over that text's terms only. Texts are carried through the shuffles as a
+    fixed-size key, not as text, so a long text costs no more to group than a short one.
     """
     texts = df.select(F.col(text_col).alias("_t")).where(~is_blank("_t")).distinct()
     n_texts = texts.count()
     latin = F.regexp_extract_all(F.lower("_t"), F.lit(r"[a-z][a-z']{2,}"), 0)
     cjk = F.regexp_extract_all("_t", F.lit(r"[\p{IsHan}\p{IsKatakana}ー]{2,}"), 0)
     stop = F.array(*[F.lit(w) for w in ["the", "and", "for", "was", "are", "with", "this", "that", "you", "our", "but", "not"]])
-    terms = texts.select("_t", F.explode(F.array_union(latin, cjk)).alias("_term")).where(
+    terms = texts.select(F.explode(F.array_union(latin, cjk)).alias("_term")).where(
         ~F.array_contains(stop, F.col("_term"))
     )
     tf = (
-        texts.select("_t", F.explode(F.concat(latin, cjk)).alias("_term"))
+        texts.select(*_text_key("_t"), F.explode(F.concat(latin, cjk)).alias("_term"))
         .where(~F.array_contains(stop, F.col("_term")))
-        .groupBy("_t", "_term")
+        .groupBy("_k1", "_k2", "_term")
         .count()
     )
     dfreq = terms.groupBy("_term").agg(F.count(F.lit(1)).alias("_df"))
-    scored = tf.join(dfreq, "_term").withColumn(
+    scored = tf.join(broadcast_if_small(dfreq), "_term").withColumn(
         "_score", F.col("count") * F.log(F.lit(n_texts + 1) / F.col("_df"))
     )
-    w = Window.partitionBy("_t").orderBy(F.col("_score").desc(), F.col("_term"))
+    w = Window.partitionBy("_k1", "_k2").orderBy(F.col("_score").desc(), F.col("_term"))
     top = (
         scored.withColumn("_r", F.row_number().over(w))
         .where(F.col("_r") <= k)
-        .groupBy("_t")
+        .groupBy("_k1", "_k2")
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_r", "_term"))), lambda x: x["_term"]), ", ").alias(out_col))
     )
-    return df.join(broadcast_if_small(top), df[text_col] == top["_t"], "left").drop("_t")
+    keyed = df.withColumns({"_k1": F.when(~is_blank(text_col), F.xxhash64(text_col)), "_k2": F.hash(text_col)})
+    return keyed.join(broadcast_if_small(top), ["_k1", "_k2"], "left").drop("_k1", "_k2")
 
 
 def draft_reply(df: DataFrame, category_col: str, sentiment_col: str, out_col: str = "auto_reply") -> DataFrame:
