@@ -113,3 +113,32 @@ def test_line_numbers_across_file_splits(spark):
     assert big == [(i, f"{i},2019-06-01 00:00:00") for i in range(1, 20001)]
     small = sorted((r.line_no, r.line) for r in rows if r.file_path.endswith("small.csv"))
     assert small == [(1, "a"), (2, "b")]
+
+
+def test_line_numbers_with_many_files_packed_per_task(spark):
+    from spokeline.session import conf_override
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{root}/trips")
+    want = {}
+    for f in range(40):
+        body = [f"{f}-{i}" if i % 7 else "" for i in range(1, 30 + f)]
+        name = f"part{f:02d}.csv" + (".gz" if f % 3 == 0 else "")
+        opener = gzip.open if name.endswith(".gz") else open
+        with opener(f"{root}/trips/{name}", "wt") as fh:
+            fh.write("\n".join(body) + "\n")
+        want[name] = list(enumerate(body, start=1))
+    with open(f"{root}/trips/big.csv", "w") as fh:
+        for i in range(1, 15001):
+            fh.write(f"{i},2019-06-01 00:00:00\n")
+    want["big.csv"] = [(i, f"{i},2019-06-01 00:00:00") for i in range(1, 15001)]
+
+    with conf_override(spark, {"spark.sql.files.maxPartitionBytes": "40000", "spark.sql.files.openCostInBytes": "0"}):
+        lines = landing.read_landing_lines(spark, root)
+        rows = lines.collect()
+        tasks = lines.rdd.getNumPartitions()
+    assert tasks < len(want)  # small files really share tasks
+    got = {}
+    for r in rows:
+        got.setdefault(r.file_path.rsplit("/", 1)[-1], []).append((r.line_no, r.line))
+    assert {k: sorted(v) for k, v in got.items()} == want
