@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.session import new_work_dir
+from spokeline.session import conf_override, new_work_dir
+
+#: Rows that a Python worker gets at once; a row may hold one or two long texts.
+BATCH_ROWS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
     """``df`` written to ``path`` in the shared work folder and read back, which cuts its lineage."""
-    df.write.parquet(path)
+    with conf_override(df.sparkSession, BATCH_ROWS):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

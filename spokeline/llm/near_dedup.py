@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,7 +124,8 @@ def _sign(
 def _close_members(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b) of different classes within each group whose sketches agree in a share ``least``.
 
-    A group holds one or two blocks of a bucket; with two, only pairs across the blocks are compared.
+    A group holds one or two blocks of a bucket; with two, only pairs across the blocks are compared. Of the
+    buckets that a pair shares, only that of its first common band gives it.
     """
     for batch in batches:
         groups = batch.column("members")
@@ -131,8 +133,10 @@ def _close_members(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[
         values = groups.values
         ids, classes, blocks = (values.field(k).to_numpy() for k in ("id", "class", "block"))
         sketches = values.field("sketch").to_pylist()
+        keys = values.field("bands").flatten().to_numpy().reshape(len(ids), -1) if len(ids) else None
+        buckets = batch.column("bucket").to_numpy()
         pairs = [np.zeros((0, 2), np.int64)]
-        for low, high in zip(bounds[:-1], bounds[1:]):
+        for bucket, low, high in zip(buckets, bounds[:-1], bounds[1:]):
             marks = np.frombuffer(b"".join(sketches[low:high]), np.uint8).reshape(high - low, -1)
             own, group, block = ids[low:high], classes[low:high], blocks[low:high]
             crossing = block.min() != block.max()
@@ -142,7 +146,10 @@ def _close_members(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[
                 near &= group[rest] != group[k]
                 if crossing:
                     near &= block[rest] != block[k]
-                found = own[rest][near]
+                near = np.flatnonzero(near) + low + k + 1
+                same = keys[near] == keys[low + k]
+                near = near[keys[near, same.argmax(axis=1)] == bucket] if len(near) else near
+                found = ids[near]
                 if len(found):
                     pairs.append(np.stack([np.full(len(found), own[k]), found], axis=1))
         found = np.concatenate(pairs)
@@ -154,7 +161,8 @@ def _similar(batches: Iterator[pa.RecordBatch], similarity: float, words: int) -
     for batch in batches:
         text_a, text_b = batch.column(2), batch.column(3)
         keep = np.zeros(len(batch), bool)
-        for low, high in row_slices(text_a):
+        both = pc.binary_join_element_wise(text_a.fill_null(""), text_b.fill_null(""), "")
+        for low, high in row_slices(both):
             n = high - low
             row_a, value_a = shingles(find_words(text_a.slice(low, n)), n, words)
             total = np.bincount(row_a, minlength=n).astype(np.int64)
@@ -266,15 +274,15 @@ def near_duplicates(
     blocks = mixed.select("bucket", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int").alias("blocks"))
     placed = (
         left.join(blocks, "bucket")
-        .join(signed.join(firsts, ["digest", "id"], "left_semi").select("id", "sketch").dropDuplicates(["id"]), "id")
+        .join(signed.join(firsts, ["digest", "id"], "left_semi").select("id", "sketch", "bands").dropDuplicates(["id"]), "id")
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
     groups = placed.groupBy("bucket", F.least("block", "other"), F.greatest("block", "other")).agg(
-        F.collect_list(F.struct("id", "class", "block", "sketch")).alias("members")
+        F.collect_list(F.struct("id", "class", "block", "sketch", "bands")).alias("members")
     )
     spread = (similarity * (1 - similarity) / components) ** 0.5
-    rest = groups.select("members").mapInArrow(
+    rest = groups.select("bucket", "members").mapInArrow(
         lambda batches: _close_members(batches, similarity - SLACK * spread), "a long, b long"
     )
     links = links.unionByName(verified(rest, "rest"))

@@ -1,7 +1,7 @@
 """Words of Arrow text columns as NumPy arrays: boundaries and 64-bit hashes, without Python strings.
 
 A word is a run of bytes other than the ASCII white space ``[\\x20\\x09-\\x0D]``. All functions take
-whole texts; callers cut a batch into :func:`row_slices` so that the arrays stay a few megabytes.
+whole texts; callers cut a batch into :func:`row_slices` so that the arrays stay some tens of megabytes.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
