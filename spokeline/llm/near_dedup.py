@@ -36,10 +36,12 @@ BANDS = 25
 BAND_ROWS = 5
 # Members of one bucket that a task compares with each other at once.
 BLOCK_MEMBERS = 256
+# Points of the signature processes that are drawn at once.
+DRAWN = 1 << 15
 # Standard errors by which a signature may underrate a pair before the texts are not compared.
 SLACK = 4.0
 # Components of a signature. The bands use the first of them; all serve the estimate.
-COMPONENTS = 512
+COMPONENTS = 1024
 
 _SEED = np.uint64(0x9E3779B97F4A7C15)
 
@@ -70,22 +72,27 @@ def bag_signatures(row: np.ndarray, value: np.ndarray, rows: int, size: int) ->
     low = np.where(level == 0, 0.0, 2.0 ** (level - 1))
     width = np.where(level == 0, 1.0, 2.0 ** (level - 1))
     row, seen = row[each], count[each].astype(np.float64)
-    state = mix(value[each] + (level + 1).astype(np.uint64) * _SEED)
-    time = np.zeros(len(row))
+    seed = mix(value[each] + (level + 1).astype(np.uint64) * _SEED)
+    time, done = np.zeros(len(row)), 0
     while len(row):
-        state = mix(state + _SEED)
-        time = time - np.log(_uniform(state)) / width
+        # The fewer processes are left, the more points of each are drawn at once.
+        points = int(np.clip(DRAWN // len(row), 1, 256))
+        state = mix(seed[:, None] + np.arange(done + 1, done + points + 1, dtype=np.uint64) * _SEED)
+        gaps = np.log(_uniform(state)) / -width[:, None]
+        gaps[:, 0] += time
+        times = np.cumsum(gaps, axis=1)
         other = mix(state ^ _SEED)
         slot = ((other >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32)
-        spot = low + width * ((other & np.uint64(0xFFFFFFFF)).astype(np.float64) * 2.0**-32)
-        cell = row * size + slot.astype(np.int64)
-        hit = np.flatnonzero((spot < seen) & (time < best.reshape(-1)[cell]))
+        spot = low[:, None] + width[:, None] * ((other & np.uint64(0xFFFFFFFF)).astype(np.float64) * 2.0**-32)
+        cell = row[:, None] * size + slot.astype(np.int64)
+        hit = np.flatnonzero((spot < seen[:, None]) & (times < best.reshape(-1)[cell]))
         # The earliest of several new points in one cell is written last.
-        hit = hit[np.argsort(-time[hit], kind="stable")]
-        best.reshape(-1)[cell[hit]] = time[hit]
-        mark.reshape(-1)[cell[hit]] = state[hit]
+        hit = hit[np.argsort(-times.reshape(-1)[hit], kind="stable")]
+        best.reshape(-1)[cell.reshape(-1)[hit]] = times.reshape(-1)[hit]
+        mark.reshape(-1)[cell.reshape(-1)[hit]] = state.reshape(-1)[hit]
+        time, done = times[:, -1], done + points
         alive = time < best.max(axis=1)[row]
-        row, seen, state, time = row[alive], seen[alive], state[alive], time[alive]
+        row, seen, seed, time = row[alive], seen[alive], seed[alive], time[alive]
         low, width = low[alive], width[alive]
     return mark
 
