@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Encoding
 
 from spokeline.llm.text_words import row_slices
-from spokeline.llm.word_tokens import WordEncoder, cut_words
+from spokeline.llm.word_tokens import WORD_BORDER, WordEncoder, cut_words
 
 #: Characters of a chunk.
 CHUNK = 1 << 16
@@ -49,12 +49,12 @@ class TokenCounter(WordEncoder):
 
     def read(self, chunk: str) -> ChunkMap:
         """The map of a chunk."""
-        words = cut_words(chunk)
+        words = WORD_BORDER.split(chunk)
         return ChunkMap(words[0], self._sum(words[1:-1]), words[-1] if len(words) > 1 else None)
 
     def compose(self, left: ChunkMap, right: ChunkMap) -> ChunkMap:
         """The map of two chunks that follow each other."""
-        words = cut_words((left.head if left.tail is None else left.tail) + right.head)
+        words = WORD_BORDER.split((left.head if left.tail is None else left.tail) + right.head)
         head = left.head
         if left.tail is None:
             head, words = words[0], words[1:]

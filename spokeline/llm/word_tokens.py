@@ -18,14 +18,15 @@ MOST_WORDS = 1_000_000
 #: Longer words aren't held.
 LONGEST = 64
 
-_CUT = re.compile(r"(?<=\S) ")
+#: A border: a space after a word.
+WORD_BORDER = re.compile(r"(?<=\S) ")
 _SPACES = re.compile(r" \s")
 
 
 def cut_words(text: str) -> list[str]:
     """The pieces of a text between spaces that follow a word; each such space belongs to the piece after it."""
     # Without a space before other white space, every space is such a border.
-    return _CUT.split(text) if _SPACES.search(text) else text.split(" ")
+    return WORD_BORDER.split(text) if _SPACES.search(text) else text.split(" ")
 
 
 class WordEncoder:
