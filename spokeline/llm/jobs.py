@@ -17,7 +17,7 @@ from spokeline.llm.mixing import mix_sources
 from spokeline.llm.near_dedup import near_duplicates
 from spokeline.llm.packing import pack_documents
 from spokeline.llm.quality_rules import judge_quality
-from spokeline.llm.secret_scan import KINDS, find_secrets, spans_text
+from spokeline.llm.secret_scan import KINDS, count_kind, find_secrets, spans_text
 from spokeline.llm.token_counts import count_tokens
 from spokeline.llm.token_files import read_token_files, write_token_files
 from spokeline.llm.vector_dedup import link_vectors
@@ -52,10 +52,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: how many of each known pattern, and where all of them lie."""
     found = find_secrets(read_table(spark, data_dir, "documents"))
     known = F.filter("spans", lambda s: s.kind < len(KINDS) - 1)
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{kind}")
-        for k, kind in enumerate(KINDS[:-1])
-    ]
+    counts = [count_kind(F.col("spans"), k).alias(f"n_{kind}") for k, kind in enumerate(KINDS[:-1])]
     return found.select(
         "row.doc_id", *counts, F.sha2(spans_text(known), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans")
     )
