@@ -51,10 +51,9 @@ def broadcast_if_small(
 ) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    Both are measured by an explicit job over at most ``max_rows + 1`` rows of the small side, so the
-    broadcast never depends on a plan-time size estimate. Beyond either bound the join falls back to
+    Both are measured by an explicit job that adds them up inside each task, so the broadcast never
+    depends on a plan-time size estimate and no rows are moved to measure them. Beyond either bound the join falls back to
     a shuffle join, where adaptive execution splits skewed keys.
     """
-    probe = df.limit(max_rows + 1)
-    n, size = probe.agg(F.count(F.lit(1)), F.sum(row_bytes(probe))).first()
+    n, size = df.agg(F.count(F.lit(1)), F.sum(row_bytes(df))).first()
     return F.broadcast(df) if n <= max_rows and (size or 0) <= max_bytes else df
