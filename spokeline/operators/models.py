@@ -276,6 +276,10 @@ def apply_per_distinct(
     inp = F.col(input_col) if isinstance(input_col, str) else input_col
     keyed = df.withColumn("_in_key", inp)
     distinct = keyed.select(F.col("_in_key").alias("_in")).where(F.col("_in").isNotNull()).distinct()
+    # Each row may be a slow call: an explicit number of tasks keeps adaptive execution from merging them.
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    distinct = distinct.repartition(tasks)
     schema = T.StructType(
         [
             T.StructField("_in", T.StringType()),

@@ -25,6 +25,10 @@ from spokeline.operators.joins import broadcast_if_small
 
 # Rows per block: a block pair is a BLOCK_ROWS x BLOCK_ROWS matrix of doubles (32 MiB at 2048).
 BLOCK_ROWS = 2048
+# A matrix product adds in an order that depends on the block; its scores differ by less than this.
+ROUNDING = 1e-12
+# Pairs scored at once when the best ones are scored again.
+PAIR_SLICE = 1 << 15
 
 
 def usable(vec: Column) -> Column:
@@ -50,6 +54,16 @@ def _blocks(queries: DataFrame, candidates: DataFrame, block_rows: int) -> DataF
     return qn.join(cn, "_group").select("_group", blocks("_nq").alias("_nqb"), blocks("_nc").alias("_ncb"))
 
 
+def _pair_scores(Q: np.ndarray, C: np.ndarray, qi: np.ndarray, ci: np.ndarray) -> np.ndarray:
+    """Cosines of the pairs, summed in one order whatever the block, so that equal vectors score equal."""
+    norms = [np.sqrt((m * m).sum(axis=1)) for m in (Q, C)]
+    out = np.empty(len(qi))
+    for low in range(0, len(qi), PAIR_SLICE):
+        a, b = qi[low : low + PAIR_SLICE], ci[low : low + PAIR_SLICE]
+        out[low : low + PAIR_SLICE] = (Q[a] * C[b]).sum(axis=1) / (norms[0][a] * norms[1][b])
+    return out
+
+
 def _block_topk_fn(k: int, qkey: str, ckeys: list[str], self_pair: tuple[str, str] | None, out_cols,
                    payload: list[str] = ()):
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
@@ -64,8 +78,8 @@ def _block_topk_fn(k: int, qkey: str, ckeys: list[str], self_pair: tuple[str, st
         kk = min(k, S.shape[1])
         # threshold at each row's k-th best score keeps every candidate tied at the boundary
         kth = -np.partition(-S, kk - 1, axis=1)[:, kk - 1]
-        qi, ci = np.nonzero((S >= kth[:, None]) & np.isfinite(S))
-        hits = pd.DataFrame({qkey: q[qkey].to_numpy()[qi], "score": S[qi, ci]})
+        qi, ci = np.nonzero((S >= kth[:, None] - ROUNDING) & np.isfinite(S))
+        hits = pd.DataFrame({qkey: q[qkey].to_numpy()[qi], "score": _pair_scores(Q, C, qi, ci)})
         for col in [*ckeys, *payload]:
             hits[col] = c[col].to_numpy()[ci]
         hits = hits.sort_values([qkey, "score", *ckeys], ascending=[True, False, *[True] * len(ckeys)])

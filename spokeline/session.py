@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     # Wall-clock timestamps are TIMESTAMP_NTZ throughout; a fixed session zone keeps any
     # zoned conversion (for example in file listing times) deterministic.
     "spark.sql.session.timeZone": "UTC",
+    # Objects with a repeated key are valid JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,8 +1,9 @@
 """Weather observation files: one JSON array per file, one semi-structured row per element.
 
 Files arrive as rows ``(file_path, loaded_at, body)`` (the text of each file), either from a table or
-from :func:`read_weather_files`. Bodies are parsed once into VARIANT; a body that is not JSON, or
-whose top-level value is not an array, goes to quarantine instead of failing the load.
+from :func:`read_weather_files`. Bodies are parsed into VARIANT; a body that is not one JSON value as a whole, or
+whose top-level value is not an array, goes to quarantine instead of failing the load. Of a repeated key the last
+value counts.
 """
 
 from __future__ import annotations
@@ -27,12 +28,12 @@ def read_weather_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    doc = F.try_parse_json("body")
-    return files.select(
-        "file_path",
-        doc.alias("doc"),
-        F.try_variant_get(doc, "$", "array<variant>").alias("elements"),
-    )
+    # The parser stops at the end of the first value. Inside brackets and inside braces the whole body must
+    # be one value: text after it breaks at least one of the two, and a second value makes a second element.
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    closed = F.try_parse_json(F.concat(F.lit('{"a":'), "body", F.lit("}")))
+    whole = files.select("file_path", F.when(closed.isNotNull() & (F.size(wrapped) == 1), wrapped[0]).alias("doc"))
+    return whole.withColumn("elements", F.try_variant_get("doc", "$", "array<variant>"))
 
 
 def explode_weather(files: DataFrame) -> DataFrame:

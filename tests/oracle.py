@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -35,11 +35,24 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, str(round(x, 6) if isinstance(x, float) else x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    """Equal, floats within half of the sixth place; rounding both would split values next to a border."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or abs(a - b) <= 5e-7
+    return a == b
+
+
 def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
 
 
 def assert_same_rows(spark_df, data_dir: str, sql: str) -> None:
@@ -51,4 +64,4 @@ def assert_same_rows(spark_df, data_dir: str, sql: str) -> None:
     g, w = _rows(got, cols), _rows(want, cols)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert _same(a, b), (a, b)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from spokeline.operators import rag
 from spokeline.operators.chunking import split_recursive, split_spans
 from spokeline.plans import documents as D
+from spokeline.session import new_work_dir
 from spokeline.sources.documents import docx_pages, parse_documents
+from spokeline.tables import read_table
 
 W_NS = 'xmlns:w="http://schemas.openxmlformats.org/wordprocessingml/2006/main"'
 
@@ -186,3 +188,19 @@ def test_blocked_search_equals_brute_force(spark):
         for r, (_, j) in enumerate(sorted(cands)[:4], start=1):
             want.append((i, r, j))
     assert got == sorted(want)
+
+
+def test_chunk_change_feed_turns_the_old_chunks_into_the_new(spark, sf001):
+    feed = D.chunk_change_feed(spark, sf001).toPandas()
+    old = D.document_chunks(spark, sf001).select(*D.CHUNK_KEY, "chunk_text").toPandas()
+    store = D.TermsStore(spark, new_work_dir(spark, "next"), D.default_embedder())
+    store.replace_chunks(read_table(spark, sf001, "terms_docs_next"))
+    new = store.chunks().current().select(*D.CHUNK_KEY, "chunk_text").toPandas()
+
+    def rows(df):
+        return set(df[[*D.CHUNK_KEY, "chunk_text"]].itertuples(index=False, name=None))
+
+    inserts, deletes = (rows(feed[feed.change_type == t]) for t in ("insert", "delete"))
+    assert inserts and deletes and not inserts & deletes
+    assert rows(old) - deletes | inserts == rows(new)
+    assert len(feed) == len(inserts) + len(deletes)

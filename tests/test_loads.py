@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeline.plans import loads
+from spokeline.session import configure
 from spokeline.sources import landing
 from tests.oracle import assert_same_rows
 
@@ -142,3 +143,28 @@ def test_line_numbers_with_many_files_packed_per_task(spark):
     for r in rows:
         got.setdefault(r.file_path.rsplit("/", 1)[-1], []).append((r.line_no, r.line))
     assert {k: sorted(v) for k, v in got.items()} == want
+
+
+def test_weather_body_must_be_one_array(spark):
+    from spokeline.sources.weather import explode_weather, weather_rejects
+
+    configure(spark)
+    bodies = {
+        "two elements": '[{"a":1},{"a":2}]',
+        "repeated key": '[{"a":1,"a":2}]',
+        "empty": " [ ] ",
+        "text after it": '[{"a":1}] junk',
+        "two arrays": '[{"a":1}][{"a":2}]',
+        "two arrays with a comma": '[{"a":1}],[{"a":2}]',
+        "bracket and text after it": '[{"a":1}]] junk',
+        "brace and text after it": '[{"a":1}]} junk',
+        "object": '{"a":1}',
+        "null": "null",
+        "nothing": "",
+    }
+    files = spark.createDataFrame(list(bodies.items()), "file_path string, body string")
+    loaded = [r.file_path for r in explode_weather(files).collect()]
+    assert sorted(loaded) == ["repeated key", "two elements", "two elements"]
+    rejected = {r.file_path: r.reason for r in weather_rejects(files).collect()}
+    assert set(rejected) == set(bodies) - {"two elements", "repeated key", "empty"}
+    assert {k for k, reason in rejected.items() if "not an array" in reason} == {"object", "null"}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from spokeline.operators.vectors import nearest
 from spokeline.plans import search
 from tests.oracle import assert_same_rows, duckdb_result
 
@@ -34,3 +35,16 @@ def test_approximate_search_guarantees(spark, sf001):
         g = g.sort_values("rank")
         assert list(g["rank"]) == list(range(1, len(g) + 1))
         assert (np.diff(g["score"].to_numpy()) <= 1e-12).all()
+
+
+def test_equal_vectors_rank_by_id(spark):
+    rng = np.random.default_rng(3)
+    kinds = rng.normal(size=(6, 48))
+    rows = [(i, [float(x) for x in kinds[i % 6]]) for i in range(240)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    queries = vectors.withColumnRenamed("vec_id", "q")
+    hits = nearest(queries, vectors, 3, "q", ["vec_id"], exclude_same=("q", "vec_id"), block_rows=37).collect()
+    found = {(h.q, h["rank"]): h.vec_id for h in hits}
+    for q in range(240):
+        same = [v for v in range(q % 6, 240, 6) if v != q]
+        assert [found[q, r] for r in (1, 2, 3)] == same[:3]
