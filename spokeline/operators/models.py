@@ -1,6 +1,7 @@
 """Model functions over text columns: backends and the once-per-distinct-input runner.
 
-A *backend* is a picklable callable from a list of inputs to a list of outputs. It is shipped to the
+A *backend* is a picklable callable from a list of inputs to a list of outputs. It also gets those of the call's
+arguments (``model``, ``labels``, ``entities``, ``source``, ``target``) that its signature names. It is shipped to the
 executors, called on Arrow batches in ``mapInPandas``, and sees each distinct input once per job:
 :func:`apply_per_distinct` deduplicates the input column, runs the backend, optionally writes the
 outputs to a store folder (so a retried or repeated downstream stage reuses them instead of calling
@@ -15,8 +16,10 @@ from __future__ import annotations
 
 import hashlib
 import importlib
+import inspect
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -49,9 +52,16 @@ def tokens(text: str) -> list[str]:
     return out
 
 
+@lru_cache(maxsize=4096)
+def _term_pattern(term: str) -> re.Pattern:
+    # Latin terms are whole words, with a plural ending or not; Japanese has no spaces to go by.
+    word = re.escape(term.lower())
+    return re.compile(rf"(?<![a-z0-9]){word}(?:e?s)?(?![a-z0-9])" if term.isascii() else word)
+
+
 def _count_terms(text: str, terms: list[str]) -> int:
     low = (text or "").lower()
-    return sum(low.count(t.lower()) for t in terms)
+    return sum(len(_term_pattern(t).findall(low)) for t in terms)
 
 
 class HashingEmbedder:
@@ -105,7 +115,10 @@ class LexiconSentiment:
 
 
 class TermClassifier:
-    """Labels ranked by term hits (ties in label order); the fallback label when nothing matches."""
+    """Labels ranked by term hits (ties in label order); the fallback label when nothing matches.
+
+    A label without terms of its own is looked for by name. If the labels lack the fallback, their last one serves.
+    """
 
     name = "term-classifier"
 
@@ -113,12 +126,15 @@ class TermClassifier:
         self.label_terms = label_terms or lex.CATEGORY_TERMS
         self.fallback = fallback
 
-    def __call__(self, texts: list) -> list:
+    def __call__(self, texts: list, labels: list[str] | None = None) -> list:
+        labels = labels or [*self.label_terms, self.fallback]
+        fallback = self.fallback if self.fallback in labels else labels[-1]
+        named = {label: self.label_terms.get(label, [label]) for label in labels if label != self.fallback}
         out = []
         for text in texts:
-            scores = [(label, _count_terms(text, terms)) for label, terms in self.label_terms.items()]
+            scores = [(label, _count_terms(text, terms)) for label, terms in named.items()]
             ranked = [label for label, s in sorted(scores, key=lambda x: -x[1]) if s > 0]
-            out.append(ranked + [self.fallback] if self.fallback not in ranked else ranked)
+            out.append(ranked if fallback in ranked else [*ranked, fallback])
         return out
 
 
@@ -130,12 +146,13 @@ class AspectSentiment:
     def __init__(self, aspect_terms: dict[str, list[str]] | None = None):
         self.aspect_terms = aspect_terms or lex.ASPECT_TERMS
 
-    def __call__(self, texts: list) -> list:
+    def __call__(self, texts: list, entities: list[str] | None = None) -> list:
+        named = {e: self.aspect_terms.get(e, [e]) for e in entities or self.aspect_terms}
         out = []
         for text in texts:
             sentences = [s for s in re.split(r"(?<=[.!?。！？])\s*", text) if s.strip()]
             row = []
-            for aspect, terms in self.aspect_terms.items():
+            for aspect, terms in named.items():
                 hits = [s for s in sentences if _count_terms(s, terms) > 0]
                 if not hits:
                     row.append({"entity": aspect, "sentiment": "unknown"})
@@ -171,28 +188,35 @@ class TermFilter:
 
 
 class ExtractiveCompleter:
-    """Answers from the prompt itself: the sentences of its last section that share most words with
-    the section before it. Stands in for a language model; deterministic."""
+    """Answers from the prompt itself: the three sentences that share most words with what is asked.
+
+    The first section with "question" in its heading is what is asked, and all other sections are the source. A
+    prompt without one is an instruction up to its first colon and the source after it. Stands in for a
+    language model; deterministic."""
 
     name = "extractive"
 
-    def __init__(self, max_chars: int = 600):
-        self.max_chars = max_chars
+    def _parts(self, prompt: str) -> tuple[str, str]:
+        """What is asked, and the text to answer from."""
+        _, *sections = re.split(r"\n(?=#+ )", "\n" + prompt if prompt.startswith("#") else prompt)
+        for i, section in enumerate(sections):
+            if "question" in section.partition("\n")[0].lower():
+                return section.partition("\n")[2], "\n".join(sections[:i] + sections[i + 1 :])
+        ask, source = re.split("[:：]", prompt, maxsplit=1) if re.search("[:：]", prompt) else ("", prompt)
+        return ask, source
 
     def __call__(self, prompts: list) -> list:
         out = []
         for prompt in prompts:
-            sections = [s for s in re.split(r"\n(?=#+ )", prompt) if s.strip()]
-            source = sections[-1] if sections else prompt
-            ask = set(tokens(sections[-2])) if len(sections) > 1 else set(tokens(prompt))
+            question, source = self._parts(prompt)
+            ask = set(tokens(question))
             sentences = [s.strip() for s in re.split(r"(?<=[.!?。！？])\s+|\n+", source) if s.strip()]
             sentences = [s for s in sentences if not s.startswith(("#", "[", "---"))]
             scored = sorted(
                 enumerate(sentences), key=lambda x: (-len(ask & set(tokens(x[1]))), x[0])
             )
             picked = sorted(i for i, _ in scored[:3])
-            text = " ".join(sentences[i] for i in picked)
-            out.append(text[: self.max_chars] if text else "")
+            out.append(" ".join(sentences[i] for i in picked))
         return out
 
 
@@ -225,6 +249,14 @@ def configured_backend(spark, role: str) -> Backend:
     return getattr(importlib.import_module(module), attr)()
 
 
+def with_arguments(backend: Backend, arguments: dict) -> Backend:
+    """``backend`` bound to those of ``arguments`` that its signature names (all, if it takes ``**``)."""
+    taken = inspect.signature(backend).parameters
+    if not any(p.kind is inspect.Parameter.VAR_KEYWORD for p in taken.values()):
+        arguments = {k: v for k, v in arguments.items() if k in taken}
+    return partial(backend, **arguments) if arguments else backend
+
+
 def _run_backend(backend: Backend, retries: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def call(inputs: list) -> list:
         last = None
@@ -266,12 +298,14 @@ def apply_per_distinct(
     error_col: str | None = "error",
     store_path: str | None = None,
     retries: int = 2,
+    arguments: dict | None = None,
 ) -> DataFrame:
     """``df`` with the backend's output for ``input_col`` as ``out_col`` (and ``error_col``).
 
     NULL inputs are not sent and give NULL output and NULL error. The outputs are written to
     ``store_path`` (default: a fresh folder below the checkpoint root) before they are joined back,
-    so every distinct input reaches the model once per call of this function.
+    so every distinct input reaches the model once per call of this function. ``arguments`` go to the
+    backend as :func:`with_arguments` says.
     """
     inp = F.col(input_col) if isinstance(input_col, str) else input_col
     keyed = df.withColumn("_in_key", inp)
@@ -287,7 +321,7 @@ def apply_per_distinct(
             T.StructField("_error", T.StringType()),
         ]
     )
-    results = distinct.mapInPandas(_run_backend(backend, retries), schema)
+    results = distinct.mapInPandas(_run_backend(with_arguments(backend, arguments or {}), retries), schema)
     store = store_path or new_work_dir(df.sparkSession, "model_outputs")
     results.write.mode("overwrite").parquet(store)
     results = df.sparkSession.read.schema(schema).parquet(store)

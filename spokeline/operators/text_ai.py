@@ -43,7 +43,8 @@ def complete(
     """``COMPLETE(model, prompt)``: one response per row, one backend call per distinct prompt."""
     backend = backend or ExtractiveCompleter()
     out = apply_per_distinct(
-        df, _nonblank(prompt_col), backend, T.StringType(), out_col, f"{out_col}_error", store_path
+        df, _nonblank(prompt_col), backend, T.StringType(), out_col, f"{out_col}_error", store_path,
+        arguments={"model": model},
     )
     return out.withColumn("model", F.lit(model))
 
@@ -55,7 +56,8 @@ def translate(
     """``TRANSLATE(text, source, target)`` with a translation backend (default: glossary ja to en)."""
     backend = backend or GlossaryTranslator()
     return apply_per_distinct(
-        df, _nonblank(text_col), backend, T.StringType(), out_col, f"{out_col}_error", store_path
+        df, _nonblank(text_col), backend, T.StringType(), out_col, f"{out_col}_error", store_path,
+        arguments={"source": source, "target": target},
     )
 
 
@@ -82,7 +84,8 @@ def classify(
     """``AI_CLASSIFY(text, labels)``: the first-ranked label; a label outside ``labels`` is an error."""
     backend = backend or TermClassifier()
     out = apply_per_distinct(
-        df, _nonblank(text_col), backend, T.ArrayType(T.StringType()), "_labels", "error", store_path
+        df, _nonblank(text_col), backend, T.ArrayType(T.StringType()), "_labels", "error", store_path,
+        arguments={"labels": labels},
     )
     first = F.get(F.col("_labels"), 0)
     allowed = F.array(*[F.lit(x) for x in labels])
@@ -112,7 +115,8 @@ def entity_sentiment(
     """
     backend = backend or AspectSentiment()
     out = apply_per_distinct(
-        df, _nonblank(text_col), backend, ASPECT_SCHEMA, "_aspects", "error", store_path
+        df, _nonblank(text_col), backend, ASPECT_SCHEMA, "_aspects", "error", store_path,
+        arguments={"entities": entities},
     )
     ents = F.array(*[F.lit(e) for e in entities])
     return out.select(

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from spokeline.functions import is_blank
 from spokeline.operators import text_ai
-from spokeline.operators.models import apply_per_distinct
+from spokeline.operators.models import ExtractiveCompleter, TermClassifier, apply_per_distinct
 from spokeline.plans import reviews
 from tests.oracle import assert_same_rows
 
@@ -129,3 +129,39 @@ def test_backend_is_configured_by_session_setting(spark, odd):
     finally:
         spark.conf.unset("spokeline.model.translation")
     assert out.translation == out.review_text.upper()
+
+
+class ArgumentEcho:
+    """A made-up backend for the test: answers with the arguments that it was called with."""
+
+    def __init__(self, wrap):
+        self.wrap = wrap
+
+    def __call__(self, texts, **arguments):
+        return [self.wrap(str(sorted(arguments.items()))) for _ in texts]
+
+
+def test_backends_receive_the_arguments(spark):
+    # a made-up review for the test
+    df = spark.createDataFrame([("The parcel came late",)], "t string")
+    done = text_ai.complete(df, "t", model="large", backend=ArgumentEcho(str)).first()
+    assert (done.response, done.model) == ("[('model', 'large')]", "large")
+    there = text_ai.translate(df, "t", backend=ArgumentEcho(str), source="fr", target="de").first()
+    assert there.translation == "[('source', 'fr'), ('target', 'de')]"
+    labelled = text_ai.classify(df, "t", ["delivery", "billing"], backend=ArgumentEcho(lambda a: [a])).first()
+    assert labelled.error.endswith("[('labels', ['delivery', 'billing'])]")
+    assert text_ai.classify(df, "t", ["parcel", "billing"]).first().category == "parcel"
+    assert text_ai.entity_sentiment(df, "t", ["parcel"]).first().sentiment == "negative"
+
+
+def test_default_backends_match_whole_words_and_do_not_echo():
+    # made-up reviews and prompts for the test
+    category = TermClassifier()
+    assert category(["I feel great", "very happy", "the fees are high"]) == [["other"], ["other"], ["price", "other"]]
+    answer = ExtractiveCompleter()
+    assert answer(["Name the keywords: Brakes squeak."]) == ["Brakes squeak."]
+    prompt = (
+        "Answer from the excerpts.\n\n## Customer question\nHow much is the overtime fee?\n\n## Terms excerpts\n"
+        "The overtime fee is 3 dollars.\n# Weather\nRides stop in storms."
+    )
+    assert answer([prompt])[0].startswith("The overtime fee is 3 dollars.")
