@@ -25,6 +25,7 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,10 +92,12 @@ class VersionedTable:
         return f"{self.path}/_log"
 
     def history(self) -> DataFrame:
-        """The log as a DataFrame, one row per version."""
+        """The log as a DataFrame, one row per version; empty only if there is no log folder."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def commits(self) -> list[Commit]:

@@ -204,3 +204,14 @@ def test_chunk_change_feed_turns_the_old_chunks_into_the_new(spark, sf001):
     assert inserts and deletes and not inserts & deletes
     assert rows(old) - deletes | inserts == rows(new)
     assert len(feed) == len(inserts) + len(deletes)
+
+
+def test_text_box_is_read_once():
+    box = "<w:txbxContent><w:p><w:r><w:t>BOX</w:t></w:r></w:p></w:txbxContent>"
+    shape = (
+        '<mc:AlternateContent xmlns:mc="http://schemas.openxmlformats.org/markup-compatibility/2006">'
+        f"<mc:Choice>{box}</mc:Choice><mc:Fallback>{box}</mc:Fallback></mc:AlternateContent>"
+    )
+    for content in (box, shape):
+        page = docx_pages(_docx(f"<w:p><w:r><w:t>outer</w:t>{content}</w:r></w:p>"))
+        assert page == ["outer\n\nBOX"]

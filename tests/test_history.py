@@ -157,3 +157,9 @@ def test_changes_read_only_differing_parts_and_equal_full_diff(spark):
     assert files and all(appended.rstrip("/").split("/")[-1] in f for f in files)
     with pytest.raises(VersionNotFoundError):
         t.changes(99)
+
+
+def test_unreachable_log_is_an_error_not_an_empty_table(spark):
+    # a made-up file system that no reader knows
+    with pytest.raises(Exception, match="(?i)nowhere"):
+        VersionedTable(spark, "nowhere://tables", "trips").commits()
