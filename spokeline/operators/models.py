@@ -65,7 +65,10 @@ def _count_terms(text: str, terms: list[str]) -> int:
 
 
 class HashingEmbedder:
-    """Feature-hashing embedding: signed md5 buckets of the tokens, L2-normalised."""
+    """Feature-hashing embedding: signed md5 buckets of the tokens, L2-normalised.
+
+    A text without any known token is hashed by its characters, so only blank texts get a zero vector.
+    """
 
     def __init__(self, dim: int = 256):
         self.dim = dim
@@ -75,7 +78,7 @@ class HashingEmbedder:
         out = []
         for text in texts:
             v = np.zeros(self.dim, dtype=np.float64)
-            for tok in tokens(text):
+            for tok in tokens(text) or "".join((text or "").split()):
                 h = int.from_bytes(hashlib.md5(tok.encode("utf-8")).digest()[:8], "little")
                 v[h % self.dim] += 1.0 if (h >> 63) & 1 == 0 else -1.0
             n = np.linalg.norm(v)

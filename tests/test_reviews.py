@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from spokeline.functions import is_blank
 from spokeline.operators import text_ai
-from spokeline.operators.models import ExtractiveCompleter, TermClassifier, apply_per_distinct
+from spokeline.operators.models import ExtractiveCompleter, HashingEmbedder, TermClassifier, apply_per_distinct
 from spokeline.plans import reviews
 from tests.oracle import assert_same_rows
 
@@ -165,3 +165,9 @@ def test_default_backends_match_whole_words_and_do_not_echo():
         "The overtime fee is 3 dollars.\n# Weather\nRides stop in storms."
     )
     assert answer([prompt])[0].startswith("The overtime fee is 3 dollars.")
+
+
+def test_texts_without_known_words_still_get_a_vector():
+    # made-up questions for the test
+    korean, marks, blank = HashingEmbedder(64)(["요금은 얼마입니까", "???", " "])
+    assert any(korean) and any(marks) and not any(blank)
