@@ -2,8 +2,8 @@
 
 Each half of a vector has a codebook of its own, and the product of both is a grid of cells. A vector is stored in the
 cell of its two nearest codewords. Its near duplicates lie within a known distance, so the search visits
-cells from the nearest on, in order of the vector's distance to their borders, and stops where a
-duplicate would lie with less than the missing recall. All vectors of visited cells are then compared exactly.
+every cell whose border is no farther away; a duplicate beyond it is impossible, whatever the direction in which
+the two differ. All vectors of visited cells are then compared exactly, so no link is lost.
 
 Equal vectors are searched once. Cells are compared in blocks of bounded size, and a block gives each vector one row: how
 many links it has there and the smallest vector of its group, never the links themselves.
@@ -12,7 +12,6 @@ many links it has there and the smallest vector of its group, never the links th
 from __future__ import annotations
 
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,8 @@ from spokeline.llm.components import connected_components, stored
 from spokeline.session import new_work_dir
 
 COSINE = 0.95
-#: Chance that a cell which may hold a near duplicate at the threshold is visited.
-RECALL = 0.9999
+#: Added to the search distance for the rounding of border distances.
+ROUNDING = 1e-6
 #: Vectors that the codebooks are trained on, at most.
 TRAINING_ROWS = 20_000
 #: Vectors for each cell that the size of the codebooks aims at, and the most codewords of a half.
@@ -123,7 +122,7 @@ def _link_block(table: pa.Table, cosine: float) -> pa.Table:
     return pa.table({"vec_id": ids[linked], "links": links[linked].astype(np.int64), "least": least[linked]})
 
 
-def link_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL) -> DataFrame:
+def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
 
     Two vectors are linked when their cosine, in double precision, reaches ``cosine``. ``component_id`` is the
@@ -159,9 +158,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = REC
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     size = int(np.clip(round((total / CELL_VECTORS) ** 0.5), 1, MOST_CODEWORDS))
     books = [train_codebook(p, size) for p in (points[:, : width // 2], points[:, width // 2 :])]
-    # A duplicate at the threshold lies so far away, in any direction; towards one border it is a share of that.
-    distance = (2 - 2 * cosine) ** 0.5
-    reach = distance * min(1.0, NormalDist().inv_cdf(recall + (1 - recall) / 2) / width**0.5) if recall < 1 else distance
+    # The distance of two unit vectors at the threshold.
+    reach = (2 - 2 * cosine) ** 0.5 + ROUNDING
 
     # Codebooks and cells are so few that every task and the driver can hold them.
     visits = stored(
