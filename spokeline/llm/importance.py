@@ -26,8 +26,8 @@ BUCKETS = 1 << 14
 LABELLED_ROWS = 100_000
 #: One labelled good document of so many is held out of the target model and serves to set the sample size.
 HELD_OUT = 5
-#: Share of the held-out documents that the sample size leaves out.
-MARGIN = 0.005
+#: Steps in which weights are counted, for each unit of their inverse hyperbolic sine.
+STEPS = 100
 #: Scale of the Gumbel noise against the log weights; 1 is plain proportional sampling.
 TEMPERATURE = 0.02
 
@@ -134,12 +134,37 @@ def kth_largest(values: DataFrame, column: str, k: int, bins: int = 4096) -> flo
     return low
 
 
+def weight_floor(weights: DataFrame) -> float:
+    """The weight that best parts good documents from bad ones, for rows (log_weight, good).
+
+    The good ones are held out of the target model, so each stands for ``HELD_OUT``. The cut lies in the middle of
+    the gap with the fewest errors, and in the lowest of equals. Without bad documents it lies as far below
+    the lowest good one as the median lies above it, and without good ones nothing is cut.
+    """
+    steps = (
+        weights.groupBy(F.floor(F.asinh("log_weight") * STEPS).alias("step"))
+        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"), F.min("log_weight").alias("low"), F.max("log_weight").alias("high"))
+        .toPandas()  # a few thousand rows at most
+        .sort_values("step")
+    )
+    good, bad, low, high = (steps[c].to_numpy() for c in ("good", "bad", "low", "high"))
+    if not good.sum():
+        return -np.inf
+    if not bad.sum():
+        median = low[np.searchsorted(np.cumsum(good), good.sum() / 2)]
+        return 2 * low[0] - median
+    # Errors of a cut below each step: good documents under it and bad ones above.
+    errors = HELD_OUT * (np.cumsum(good) - good) + bad[::-1].cumsum()[::-1]
+    best = int(errors.argmin())
+    return (high[best - 1] + low[best]) / 2 if best else -np.inf
+
+
 def resample(docs: DataFrame, labels: DataFrame, sample_size: int | None = None) -> DataFrame:
     """``docs`` as struct ``row``, with ``log_weight``, ``sample_key`` and ``kept``.
 
     ``sample_size`` rows with the largest keys are kept. By default that is the number of documents whose
-    weight lies above all but ``MARGIN`` of the held-out good documents, so that the selection sheds
-    what the target text doesn't resemble and keeps the rest. Null and empty texts have weight 0
+    weight reaches the cut between held-out good and labelled bad documents, so that clean documents stay however
+    many there are. Null and empty texts have weight 0
     and take part like any other; rows equal in id and text have equal keys and stay or go together. An empty
     table gives an empty result. Other columns of any name pass through inside ``row``.
     """
@@ -150,10 +175,10 @@ def resample(docs: DataFrame, labels: DataFrame, sample_size: int | None = None)
     ).withColumn("sample_key", F.col("log_weight") - TEMPERATURE * F.log(-F.log("noise")))
     scored = stored(scored.drop("noise"), new_work_dir(docs.sparkSession, "importance") + "/scored")
     if sample_size is None:
-        good = labels.where("quality = 1").where(_held_out()).select("doc_id").distinct()
-        weights = scored.select(F.col("row.doc_id").alias("doc_id"), "log_weight").join(good, "doc_id", "left_semi")
-        labelled = weights.count()
-        floor = kth_largest(weights, "log_weight", max(1, round(labelled * (1 - MARGIN)))) if labelled else -np.inf
+        judged = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+        judged = judged.where((F.col("quality") == 0) | (F.col("quality") == 1) & _held_out())
+        weights = scored.select(F.col("row.doc_id").alias("doc_id"), "log_weight").join(judged, "doc_id")
+        floor = weight_floor(weights.select("log_weight", (F.col("quality") == 1).alias("good")))
         sample_size = scored.where(F.col("log_weight") >= floor).count()
     least = kth_largest(scored, "sample_key", sample_size)
     return scored.withColumn("kept", F.col("sample_key") >= least)
