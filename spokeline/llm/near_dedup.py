@@ -109,7 +109,7 @@ def _sign(
     batches: Iterator[pa.RecordBatch], bands: int, band_rows: int, words: int, components: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, digests, texts = batch.columns
+        *others, texts = batch.columns
         for low, high in row_slices(texts):
             part = texts.slice(low, high - low)
             row, value = shingles(find_words(part), len(part), words)
@@ -119,12 +119,11 @@ def _sign(
             ends = np.r_[0, np.cumsum(filled * bands)].astype(np.int32)
             yield pa.record_batch(
                 [
-                    ids.slice(low, high - low),
-                    digests.slice(low, high - low),
+                    *[c.slice(low, high - low) for c in others],
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].reshape(-1))),
                     pa.array([m.tobytes() for m in marks.astype(np.uint8)], pa.binary()),
                 ],
-                names=["id", "digest", "bands", "sketch"],
+                names=["row", "doc", "id", "digest", "bands", "sketch"],
             )
 
 
@@ -199,34 +198,45 @@ def near_duplicates(
     components: int = COMPONENTS,
 ) -> DataFrame:
     """(id, text_md5, class_id, kept) for every row of ``docs``; ``kept`` marks one
-    document of each class.
+    row of each class.
 
     ``class_id`` is the smallest id of the class. Ids are whole numbers. Texts that are equal are one
     class whatever their length. A text of one to four words is one window, so it is linked only to texts
     of the same words. A null text is an empty one; texts without words are not near duplicates of anything
-    but their exact copies. A row with a null id joins the class of its copies, or else has a null
-    class and is kept. Rows that repeat an id keep their own rows. An empty table gives an empty result;
-    other columns are ignored.
+    but their exact copies. Texts are linked whatever their ids: null and repeated ids change no class, and a
+    class without any id has a null ``class_id``. The kept row has the smallest id. An empty table gives an
+    empty result; other columns are ignored.
 
     With 25 bands of 5 components a pair at similarity 0.8 shares a band with probability 0.99995.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "near_duplicates")
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    digested = texts.select("id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"), "text")
+    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    # Stands for a text together with its document's id. A distinct text is linked under that of its first row.
+    key = F.xxhash64(F.col("doc").isNull(), "doc", digest)
+    texts = texts.select("doc", key.alias("id"), digest.alias("digest"), "text")
     signed = stored(
-        digested.mapInArrow(
+        texts.select(F.monotonically_increasing_id().alias("row"), "*").mapInArrow(
             lambda batches: _sign(batches, bands, band_rows, shingle_words, components),
-            "id long, digest string, bands array<long>, sketch binary",
+            "row long, doc long, id long, digest string, bands array<long>, sketch binary",
         ),
         f"{path}/signatures",
     )
-    copies = stored(signed.groupBy("digest").agg(F.min("id").alias("first_id")), f"{path}/copies")
+    first = F.min(F.struct(F.col("doc").isNull().alias("no_doc"), "doc", "row", "id"))
+    copies = stored(signed.groupBy("digest").agg(first.alias("first")).select("digest", "first.*"), f"{path}/copies")
+    distinct = signed.join(copies.select("row"), "row", "left_semi")
+
+    # Rows that repeat both id and text have one key; their text is compared once.
+    repeated = signed.groupBy("id").count().where("count > 1").select("id")
+    repeated = stored(repeated.join(copies, "id", "left_semi"), f"{path}/repeated")
+    texts = texts.select("id", "text")
+    if not repeated.isEmpty():
+        again = texts.join(repeated, "id", "left_semi").dropDuplicates(["id"])
+        texts = texts.join(repeated, "id", "left_anti").unionByName(again)
 
-    firsts = copies.where("first_id is not null").select("digest", F.col("first_id").alias("id"))
     members = (
-        signed.join(firsts, ["digest", "id"], "left_semi")
-        .select("id", F.posexplode("bands").alias("band", "bucket"))
+        distinct.select("id", F.posexplode("bands").alias("band", "bucket"))
         # A fixed pattern of bits for each band gives every band its own order of ids, so that a document
         # meets several centres.
         .withColumn("place", F.col("id").bitwiseXOR(F.xxhash64("band")))
@@ -281,7 +291,7 @@ def near_duplicates(
     blocks = mixed.select("bucket", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int").alias("blocks"))
     placed = (
         left.join(blocks, "bucket")
-        .join(signed.join(firsts, ["digest", "id"], "left_semi").select("id", "sketch", "bands").dropDuplicates(["id"]), "id")
+        .join(distinct.select("id", "sketch", "bands"), "id")
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
@@ -295,12 +305,14 @@ def near_duplicates(
     links = links.unionByName(verified(rest, "rest"))
     found = connected_components(links)
 
-    classes = copies.join(found.withColumnRenamed("id", "first_id"), "first_id", "left").select(
-        "digest", F.coalesce("component", "first_id").alias("class_id")
-    )
+    classed = copies.join(found, "id", "left").withColumn("class", F.coalesce("component", "id"))
+    classed = stored(classed.select("digest", "class", "no_doc", "doc", "row"), f"{path}/classes")
+    kept = classed.groupBy("class").agg(F.min(F.struct("no_doc", "doc", "digest", "row")).alias("kept"))
+    classes = classed.select("digest", "class").join(kept, "class")
+    classes = classes.select("digest", F.col("kept.doc").alias("class_id"), F.col("kept.row").alias("kept_row"))
     return signed.join(classes, "digest").select(
-        F.col("id").alias(id_column),
+        F.col("doc").alias(id_column),
         F.col("digest").alias("text_md5"),
         "class_id",
-        F.coalesce(F.col("id") == F.col("class_id"), F.col("class_id").isNull()).alias("kept"),
+        (F.col("row") == F.col("kept_row")).alias("kept"),
     )
