@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.llm.exact_dedup import exact_duplicates
 from spokeline.llm.importance import resample
 from spokeline.llm.mixing import mix_sources
 from spokeline.llm.near_dedup import near_duplicates
@@ -69,6 +70,18 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "kept")
 
 
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the id of the one kept of its text, and how many documents share the text."""
+    return exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and read every document back through the index."""
     path = new_work_dir(spark, "token_files") + "/files"
