@@ -28,7 +28,7 @@ def frequent_candidates(keys: DataFrame) -> DataFrame:
     part = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("part")
     sketches = keys.groupBy(part).agg(F.expr(f"approx_top_k_accumulate(key, {COUNTERS})").alias("sketch"))
     # grouped, since no sketch at all can't be merged
-    merged = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {COUNTERS})").alias("sketch"))
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {COUNTERS})").alias("sketch"))
     return merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {COUNTERS})")).alias("top")).select("top.item").toDF("key")
 
 
