@@ -13,8 +13,8 @@ def _col(c: Column | str) -> Column:
 
 
 def is_blank(c: Column | str) -> Column:
-    """True when the text is NULL, empty or only spaces (ASCII or ideographic) and line breaks."""
-    return F.coalesce(F.regexp_replace(_col(c), r"^[\s　]+|[\s　]+$", "") == "", F.lit(True))
+    """True when the text is NULL, empty or only white space of any kind that Unicode knows."""
+    return F.coalesce(~_col(c).rlike(r"\P{IsWhite_Space}"), F.lit(True))
 
 
 def normalize_escapes(c: Column | str) -> Column:

@@ -7,6 +7,7 @@ visible, and a retried task only rewrites files inside its own uncommitted part.
 
 * ``append`` adds a part (earlier parts are shared, not copied);
 * ``update`` writes one new part holding the changed rows of the whole table;
+* ``replace_partitions`` writes the rows of some values of a partition column and shares all other parts;
 * ``truncate`` commits a version with no parts; ``drop`` hides the table until ``undrop``;
 * ``restore`` commits an earlier version's parts as the newest version, so history is kept and no
   data is copied;
@@ -70,7 +71,10 @@ def _now() -> dt.datetime:
 
 
 class VersionedTable:
-    """A named table below ``root`` with a version log. ``clock`` gives commit times."""
+    """A named table below ``root`` with a version log. ``clock`` gives commit times.
+
+    With a ``schema`` the table exists from the start: version 0 is empty and has no log row.
+    """
 
     def __init__(
         self,
@@ -78,12 +82,14 @@ class VersionedTable:
         root: str,
         name: str,
         clock: Callable[[], dt.datetime] = _now,
+        schema: T.StructType | None = None,
     ):
         self.spark = spark
         self.name = name
         self.path = f"{root.rstrip('/')}/{name}"
         self.root = root.rstrip("/")
         self.clock = clock
+        self._declared = [Commit(0, "", f"create table {name}", "create", dt.datetime.min, (), False, schema)] if schema else []
         self._log: list[Commit] | None = None
 
     # -- log ---------------------------------------------------------------------------------
@@ -113,7 +119,7 @@ class VersionedTable:
 
     def _read_log(self) -> list[Commit]:
         rows = self.history().orderBy("version").collect()
-        return [
+        return self._declared + [
             Commit(
                 r.version,
                 r.statement_id,
@@ -149,9 +155,9 @@ class VersionedTable:
             dropped,
             schema.json(),
         )
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log_path
-        )
+        # literals over one row: no Python rows to convert
+        columns = [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, LOG_SCHEMA.fields)]
+        self.spark.range(1, numPartitions=1).select(*columns).write.mode("append").parquet(self.log_path)
         commit = Commit(version, row[2], statement_text, action, row[5], tuple(parts), dropped, schema)
         self._log = [*commits, commit]
         return commit
@@ -293,6 +299,25 @@ class VersionedTable:
         )
         return self._commit("update", text, [part], base.schema)
 
+    def partitions(self, column: str, values: list) -> DataFrame:
+        """Current rows of the partitions that :meth:`replace_partitions` wrote for ``values``."""
+        base = self.latest()
+        return self._read_parts(_parts_of(base.parts, column, values), base.schema)
+
+    def replace_partitions(self, df: DataFrame, column: str, values: list, statement_text: str | None = None) -> Commit:
+        """Replace the partitions for ``values`` of ``column`` by the rows of ``df``, which has no other values there.
+
+        ``column`` is a column of ``df`` only: it names the folders of the parts and isn't part of the table. All rows
+        must have been written by this method.
+        """
+        base = self.latest()
+        part = f"{self.path}/parts/{uuid.uuid4().hex}"
+        df.select(column, *base.schema.names).hint("rebalance", column).write.partitionBy(column).parquet(part)
+        written = [p for p in list_paths(self.spark, part) if f"/{column}=" in p]
+        replaced = set(_parts_of(base.parts, column, values))
+        text = statement_text or f"insert overwrite {self.name} partition ({column})"
+        return self._commit("insert", text, [*(p for p in base.parts if p not in replaced), *written], base.schema)
+
     def truncate(self, statement_text: str | None = None) -> Commit:
         base = self.latest()
         return self._commit("truncate", statement_text or f"truncate table {self.name}", [], base.schema)
@@ -320,6 +345,18 @@ class VersionedTable:
         return other
 
 
+def _parts_of(parts, column: str, values: list) -> list[str]:
+    names = {f"{column}={v}" for v in values}
+    return [p for p in parts if p.rsplit("/", 1)[-1] in names]
+
+
+def list_paths(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders directly below ``path``, on any file system that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return [f"{path}/{f.getPath().getName()}" for f in found]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
     jvm = spark.sparkContext._jvm

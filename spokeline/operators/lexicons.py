@@ -52,7 +52,10 @@ JA_EN_GLOSSARY = {
     "。": ". ", "、": ", ", "が": " ", "は": " ", "を": " ", "に": " ", "で": " ", "と": " and ",
 }
 
-# Reply pieces of the default reply drafter.
+# Words that are never keywords.
+STOP_WORDS = {"the", "and", "for", "was", "are", "with", "this", "that", "you", "our", "but", "not"}
+
+# Reply pieces of the default reply writer.
 REPLY_GREETING = "Dear customer,"
 REPLY_THANKS = "Thank you for riding with us and for sharing your feedback."
 REPLY_APOLOGY = "We are sorry for the trouble you experienced."

@@ -34,7 +34,8 @@ from spokeline.session import new_work_dir
 Backend = Callable[[list], list]
 
 _TOKEN = re.compile(r"[A-Za-z][A-Za-z0-9']*|[0-9]+|[぀-ヿ㐀-鿿ｦ-ﾟ]")
-_CJK_RUN = re.compile(r"[㐀-鿿゠-ヿー]{2,}")
+# Latin words of three letters or more, and runs of kanji or katakana.
+_TERM = re.compile(r"[a-z][a-z']{2,}|[㐀-鿿゠-ヿー]{2,}")
 
 
 def tokens(text: str) -> list[str]:
@@ -190,8 +191,38 @@ class TermFilter:
         return out
 
 
+class KeywordPicker:
+    """The three terms that a text after the prompt's first colon uses most, longer ones first where that ties."""
+
+    name = "keyword-picker"
+
+    def __call__(self, prompts: list) -> list:
+        out = []
+        for prompt in prompts:
+            text = re.split(": ?", prompt, maxsplit=1)[-1]
+            terms = [t for t in _TERM.findall(text.lower()) if t not in lex.STOP_WORDS]
+            first = {t: i for i, t in reversed(list(enumerate(terms)))}
+            out.append(", ".join(sorted(first, key=lambda t: (-terms.count(t), -len(t), first[t]))[:3]))
+        return out
+
+
+class ReplyWriter:
+    """A reply of fixed sentences for the category and tone that the prompt names."""
+
+    name = "reply-writer"
+
+    def __call__(self, prompts: list) -> list:
+        out = []
+        for prompt in prompts:
+            named = dict(re.findall(r"^(Category|Tone): (.*)$", prompt, re.M))
+            middle = lex.REPLY_APOLOGY if named.get("Tone") == "apologise" else lex.REPLY_THANKS
+            step = lex.REPLY_IMPROVEMENT.get(named.get("Category"), lex.REPLY_IMPROVEMENT["other"])
+            out.append(f"{lex.REPLY_GREETING} {middle} {step}")
+        return out
+
+
 class ExtractiveCompleter:
-    """Answers from the prompt itself: the three sentences that share most words with what is asked.
+    """Answers from the prompt itself: the ``sentences`` sentences that share most words with what is asked.
 
     The first section with "question" in its heading is what is asked, and all other sections are the source. A
     prompt without one is an instruction up to its first colon and the source after it. Stands in for a
@@ -199,6 +230,9 @@ class ExtractiveCompleter:
 
     name = "extractive"
 
+    def __init__(self, sentences: int = 3):
+        self.sentences = sentences
+
     def _parts(self, prompt: str) -> tuple[str, str]:
         """What is asked, and the text to answer from."""
         _, *sections = re.split(r"\n(?=#+ )", "\n" + prompt if prompt.startswith("#") else prompt)
@@ -218,7 +252,7 @@ class ExtractiveCompleter:
             scored = sorted(
                 enumerate(sentences), key=lambda x: (-len(ask & set(tokens(x[1]))), x[0])
             )
-            picked = sorted(i for i, _ in scored[:3])
+            picked = sorted(i for i, _ in scored[: self.sentences])
             out.append(" ".join(sentences[i] for i in picked))
         return out
 
@@ -231,7 +265,15 @@ MODEL_SETTINGS = {
     "sentiment": "spokeline.model.sentiment",
     "classification": "spokeline.model.classification",
     "aspects": "spokeline.model.aspects",
+    "filter": "spokeline.model.filter",
+    "keywords": "spokeline.model.keywords",
+    "reply": "spokeline.model.reply",
 }
+# Roles that a configured completion model fills unless they have a model of their own.
+COMPLETION_ROLES = {"keywords", "reply"}
+# Names a folder to which every distinct request is appended: function, model, arguments, prompt and error.
+REQUEST_LOG_SETTING = "spokeline.model.requests"
+REQUEST_SCHEMA = "function string, model string, arguments array<string>, prompt string, error string"
 
 DEFAULT_BACKENDS: dict[str, Callable[[], Backend]] = {
     "embedding": lambda: HashingEmbedder(256),
@@ -240,12 +282,17 @@ DEFAULT_BACKENDS: dict[str, Callable[[], Backend]] = {
     "sentiment": LexiconSentiment,
     "classification": TermClassifier,
     "aspects": AspectSentiment,
+    "filter": lambda: None,  # the filter knows its own terms
+    "keywords": KeywordPicker,
+    "reply": ReplyWriter,
 }
 
 
-def configured_backend(spark, role: str) -> Backend:
+def configured_backend(spark, role: str) -> Backend | None:
     """The backend for ``role``: the factory named in the session setting, else the default."""
     spec = spark.conf.get(MODEL_SETTINGS[role], None)
+    if not spec and role in COMPLETION_ROLES:
+        spec = spark.conf.get(MODEL_SETTINGS["completion"], None)
     if not spec:
         return DEFAULT_BACKENDS[role]()
     module, _, attr = spec.partition(":")
@@ -292,6 +339,20 @@ def _run_backend(backend: Backend, retries: int) -> Callable[[Iterator[pd.DataFr
     return run
 
 
+def _log_requests(results: DataFrame, function: str, arguments: dict) -> None:
+    """Append the requests behind ``results`` to the session's request log, if it has one."""
+    folder = results.sparkSession.conf.get(REQUEST_LOG_SETTING, None)
+    if folder:
+        values = [x for k, v in arguments.items() if k != "model" for x in (v if isinstance(v, list) else [v])]
+        results.select(
+            F.lit(function).alias("function"),
+            F.lit(arguments.get("model")).cast("string").alias("model"),
+            F.lit(values).cast("array<string>").alias("arguments"),
+            F.col("_in").alias("prompt"),
+            F.col("_error").alias("error"),
+        ).write.mode("append").parquet(folder)
+
+
 def apply_per_distinct(
     df: DataFrame,
     input_col: Column | str,
@@ -302,13 +363,15 @@ def apply_per_distinct(
     store_path: str | None = None,
     retries: int = 2,
     arguments: dict | None = None,
+    function: str | None = None,
 ) -> DataFrame:
     """``df`` with the backend's output for ``input_col`` as ``out_col`` (and ``error_col``).
 
     NULL inputs are not sent and give NULL output and NULL error. The outputs are written to
     ``store_path`` (default: a fresh folder below the checkpoint root) before they are joined back,
     so every distinct input reaches the model once per call of this function. ``arguments`` go to the
-    backend as :func:`with_arguments` says.
+    backend as :func:`with_arguments` says. ``function`` is the name under which the session's request log
+    (``spokeline.model.requests``) lists the requests.
     """
     inp = F.col(input_col) if isinstance(input_col, str) else input_col
     keyed = df.withColumn("_in_key", inp)
@@ -328,6 +391,8 @@ def apply_per_distinct(
     store = store_path or new_work_dir(df.sparkSession, "model_outputs")
     results.write.mode("overwrite").parquet(store)
     results = df.sparkSession.read.schema(schema).parquet(store)
+    if function:
+        _log_requests(results, function, arguments or {})
     joined = keyed.join(broadcast_if_small(results), keyed["_in_key"] == results["_in"], "left")
     out = joined.drop("_in", "_in_key").withColumnRenamed("_out", out_col)
     if error_col is None:

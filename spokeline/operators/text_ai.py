@@ -8,19 +8,19 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokeline.functions import fill_prompt, is_blank
-from spokeline.operators import lexicons as lex
-from spokeline.operators.joins import broadcast_if_small
 from spokeline.operators.models import (
     AspectSentiment,
     Backend,
     ExtractiveCompleter,
     GlossaryTranslator,
+    KeywordPicker,
     LexiconSentiment,
+    ReplyWriter,
     TermClassifier,
     TermFilter,
     apply_per_distinct,
@@ -44,7 +44,7 @@ def complete(
     backend = backend or ExtractiveCompleter()
     out = apply_per_distinct(
         df, _nonblank(prompt_col), backend, T.StringType(), out_col, f"{out_col}_error", store_path,
-        arguments={"model": model},
+        arguments={"model": model}, function="complete",
     )
     return out.withColumn("model", F.lit(model))
 
@@ -57,7 +57,7 @@ def translate(
     backend = backend or GlossaryTranslator()
     return apply_per_distinct(
         df, _nonblank(text_col), backend, T.StringType(), out_col, f"{out_col}_error", store_path,
-        arguments={"source": source, "target": target},
+        arguments={"source": source, "target": target}, function="translate",
     )
 
 
@@ -68,7 +68,7 @@ def sentiment(
     """``SENTIMENT(text)``: a score in [-1, 1], clipped to that range whatever the backend returns."""
     backend = backend or LexiconSentiment()
     out = apply_per_distinct(
-        df, _nonblank(text_col), backend, T.DoubleType(), out_col, f"{out_col}_error", store_path
+        df, _nonblank(text_col), backend, T.DoubleType(), out_col, f"{out_col}_error", store_path, function="sentiment"
     )
     score = F.col(out_col)
     # explicit bounds: least/greatest would turn a NULL score into a bound
@@ -85,7 +85,7 @@ def classify(
     backend = backend or TermClassifier()
     out = apply_per_distinct(
         df, _nonblank(text_col), backend, T.ArrayType(T.StringType()), "_labels", "error", store_path,
-        arguments={"labels": labels},
+        arguments={"labels": labels}, function="classify",
     )
     first = F.get(F.col("_labels"), 0)
     allowed = F.array(*[F.lit(x) for x in labels])
@@ -116,7 +116,7 @@ def entity_sentiment(
     backend = backend or AspectSentiment()
     out = apply_per_distinct(
         df, _nonblank(text_col), backend, ASPECT_SCHEMA, "_aspects", "error", store_path,
-        arguments={"entities": entities},
+        arguments={"entities": entities}, function="entity_sentiment",
     )
     ents = F.array(*[F.lit(e) for e in entities])
     return out.select(
@@ -147,64 +147,55 @@ def ai_filter(
 
     The default backend answers by term match, on the filled prompt's text part only.
     """
-    backend = backend or TermFilter(terms or [], ignore=re.split(r"\{\d+\}", template))
-    prompted = df.withColumn("_prompt", F.when(~is_blank(text_col), fill_prompt(template, text_col)))
-    out = apply_per_distinct(prompted, "_prompt", backend, T.BooleanType(), "_keep", "_filter_error", store_path)
-    return out.where(F.col("_keep")).drop("_prompt", "_keep", "_filter_error")
+    out = ai_flag(df, template, text_col, "_keep", backend, terms, store_path)
+    return out.where(F.col("_keep")).drop("_keep", "_keep_error")
 
 
-def _text_key(col: str) -> list[Column]:
-    # 96 bits of two independent hashes: a billion distinct texts collide with odds near 1e-11
-    return [F.xxhash64(col).alias("_k1"), F.hash(col).alias("_k2")]
+def ai_flag(
+    df: DataFrame, template: str, text_col: str, out_col: str, backend: Backend | None = None,
+    terms: list[str] | None = None, store_path: str | None = None,
+) -> DataFrame:
+    """``df`` with the answer of :func:`ai_filter` as a column, and ``<out_col>_error``."""
+    backend = backend or TermFilter(terms or [], ignore=re.split(r"\{\d+\}", template))
+    prompted = df.withColumn("_prompt", F.when(~is_blank(text_col), fill_prompt(template, text_col)))
+    return apply_per_distinct(prompted, "_prompt", backend, T.BooleanType(), out_col, f"{out_col}_error", store_path,
+                              function="filter").drop("_prompt")
 
 
-def extract_keywords(df: DataFrame, text_col: str, out_col: str = "extracted_word", k: int = 3) -> DataFrame:
-    """A few keywords per text: its top ``k`` terms by TF-IDF over all distinct texts.
+def extract_keywords(
+    df: DataFrame, text_col: str, instruction: str, out_col: str = "extracted_word", model: str | None = None,
+    backend: Backend | None = None, store_path: str | None = None,
+) -> DataFrame:
+    """``df`` with a model's keywords for each text, comma separated, and ``<out_col>_error``.
 
-    Terms are lower-cased Latin words of three letters or more, and runs of kanji or katakana of
-    two characters or more. Document frequencies are one distributed aggregation; the top ``k`` per
-    text is a window over that text's terms only. Texts are carried through the shuffles as a
-    fixed-size key, not as text, so a long text costs no more to group than a short one.
+    The prompt is ``instruction`` followed by the text. Of the answer only terms that occur in the text are kept; an answer without
+    any is an error.
     """
-    texts = df.select(F.col(text_col).alias("_t")).where(~is_blank("_t")).distinct()
-    n_texts = texts.count()
-    latin = F.regexp_extract_all(F.lower("_t"), F.lit(r"[a-z][a-z']{2,}"), 0)
-    cjk = F.regexp_extract_all("_t", F.lit(r"[\p{IsHan}\p{IsKatakana}ー]{2,}"), 0)
-    stop = F.array(*[F.lit(w) for w in ["the", "and", "for", "was", "are", "with", "this", "that", "you", "our", "but", "not"]])
-    terms = texts.select(F.explode(F.array_union(latin, cjk)).alias("_term")).where(
-        ~F.array_contains(stop, F.col("_term"))
-    )
-    tf = (
-        texts.select(*_text_key("_t"), F.explode(F.concat(latin, cjk)).alias("_term"))
-        .where(~F.array_contains(stop, F.col("_term")))
-        .groupBy("_k1", "_k2", "_term")
-        .count()
-    )
-    dfreq = terms.groupBy("_term").agg(F.count(F.lit(1)).alias("_df"))
-    scored = tf.join(broadcast_if_small(dfreq), "_term").withColumn(
-        "_score", F.col("count") * F.log(F.lit(n_texts + 1) / F.col("_df"))
-    )
-    w = Window.partitionBy("_k1", "_k2").orderBy(F.col("_score").desc(), F.col("_term"))
-    top = (
-        scored.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= k)
-        .groupBy("_k1", "_k2")
-        .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_r", "_term"))), lambda x: x["_term"]), ", ").alias(out_col))
-    )
-    keyed = df.withColumns({"_k1": F.when(~is_blank(text_col), F.xxhash64(text_col)), "_k2": F.hash(text_col)})
-    return keyed.join(broadcast_if_small(top), ["_k1", "_k2"], "left").drop("_k1", "_k2")
-
-
-def draft_reply(df: DataFrame, category_col: str, sentiment_col: str, out_col: str = "auto_reply") -> DataFrame:
-    """A reply with a greeting, thanks or an apology (by sentiment) and an improvement (by category)."""
-    improvement = F.lit(lex.REPLY_IMPROVEMENT["other"])
-    for label, text in lex.REPLY_IMPROVEMENT.items():
-        improvement = F.when(F.col(category_col) == label, F.lit(text)).otherwise(improvement)
-    middle = F.when(F.col(sentiment_col) < 0, F.lit(lex.REPLY_APOLOGY)).otherwise(F.lit(lex.REPLY_THANKS))
-    return df.withColumn(
-        out_col,
-        F.when(
-            F.col(category_col).isNotNull(),
-            F.concat_ws(" ", F.lit(lex.REPLY_GREETING), middle, improvement),
-        ),
-    )
+    prompted = df.withColumn("_prompt", F.when(~is_blank(text_col), F.concat(F.lit(instruction), F.col(text_col))))
+    error = f"{out_col}_error"
+    out = apply_per_distinct(prompted, "_prompt", backend or KeywordPicker(), T.StringType(), "_answer", error, store_path,
+                             arguments={"model": model}, function="keywords")
+    terms = F.array_distinct(F.transform(F.split("_answer", r"[,、\n]"), lambda t: F.trim(t)))
+    kept = F.filter(terms, lambda t: (t != "") & F.contains(F.lower(text_col), F.lower(t)))
+    missing = F.col("_answer").isNotNull() & (F.size(kept) == 0)
+    return out.withColumns({
+        out_col: F.when(F.size(kept) > 0, F.array_join(kept, ", ")),
+        error: F.when(missing, F.concat(F.lit("no keyword is in the text: "), F.col("_answer"))).otherwise(F.col(error)),
+    }).drop("_prompt", "_answer")
+
+
+def reply_prompt(template: str, text: Column, category: Column, score: Column) -> Column:
+    """``template`` filled with the text, its category and the tone that its sentiment score asks for."""
+    tone = F.when(score < 0, "apologise").otherwise("thank")
+    return fill_prompt(template, text, F.coalesce(category, F.lit("unknown")), tone)
+
+
+def draft_reply(
+    df: DataFrame, template: str, text_col: str, category_col: str, sentiment_col: str, out_col: str = "auto_reply",
+    model: str | None = None, backend: Backend | None = None, store_path: str | None = None,
+) -> DataFrame:
+    """``df`` with a model's reply to each text, asked for with the text's category and tone, and ``<out_col>_error``."""
+    prompt = reply_prompt(template, F.col(text_col), F.col(category_col), F.col(sentiment_col))
+    prompted = df.withColumn("_prompt", F.when(~is_blank(text_col), prompt))
+    return apply_per_distinct(prompted, "_prompt", backend or ReplyWriter(), T.StringType(), out_col, f"{out_col}_error", store_path,
+                              arguments={"model": model}, function="reply").drop("_prompt")

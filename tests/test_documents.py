@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spokeline.operators import rag
 from spokeline.operators.chunking import split_recursive, split_spans
+from spokeline.operators.library import DocumentLibrary
 from spokeline.plans import documents as D
 from spokeline.session import new_work_dir
 from spokeline.sources.documents import docx_pages, parse_documents
@@ -193,9 +194,9 @@ def test_blocked_search_equals_brute_force(spark):
 def test_chunk_change_feed_turns_the_old_chunks_into_the_new(spark, sf001):
     feed = D.chunk_change_feed(spark, sf001).toPandas()
     old = D.document_chunks(spark, sf001).select(*D.CHUNK_KEY, "chunk_text").toPandas()
-    store = D.TermsStore(spark, new_work_dir(spark, "next"), D.default_embedder())
-    store.replace_chunks(read_table(spark, sf001, "terms_docs_next"))
-    new = store.chunks().current().select(*D.CHUNK_KEY, "chunk_text").toPandas()
+    library = DocumentLibrary(spark, new_work_dir(spark, "next"), D.default_embedder())
+    library.update(read_table(spark, sf001, "terms_docs_next"))
+    new = library.chunks.current().select(*D.CHUNK_KEY, "chunk_text").toPandas()
 
     def rows(df):
         return set(df[[*D.CHUNK_KEY, "chunk_text"]].itertuples(index=False, name=None))
