@@ -12,8 +12,8 @@ weighted Jaccard similarity. Points come in order of time, so a window is done o
 point is later than everything the signature still needs.
 
 Candidates share a band of components. Exact copies are collapsed first. Within a band bucket each
-document is compared with centres of the bucket, not with every other member; only members that stay
-in different classes after that are compared with each other.
+document is compared with centres of the bucket, not with every other member. Members that stay
+in different classes after that are compared inside their block, which gives one link for each two classes that it joins.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
-# Members of one bucket that a task compares with each other at once.
-BLOCK_MEMBERS = 256
+# Members of one block of a bucket. A task holds two blocks at once, with about 8 bytes for each word.
+BLOCK_MEMBERS = 1024
 # Points of the signature processes that are drawn at once.
 DRAWN = 1 << 15
 # Standard errors by which a signature may underrate a pair before the texts are not compared.
@@ -127,39 +127,74 @@ def _sign(
             )
 
 
-def _close_members(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of different classes within each group whose sketches agree in a share ``least``.
+def _window_counts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """(id, windows, counts): each text's distinct word windows in ascending order, and how often they occur."""
+    for batch in batches:
+        ids, texts = batch.columns
+        for low, high in row_slices(texts):
+            part = texts.slice(low, high - low)
+            row, value, count = _counted(*shingles(find_words(part), len(part), words))
+            order = np.lexsort((value, row))
+            cuts = np.searchsorted(row[order], np.arange(1, len(part)))
+            columns = [[x.tobytes() for x in np.split(c[order], cuts)] for c in (value, count.astype(np.int32))]
+            yield pa.record_batch([ids.slice(low, high - low), *(pa.array(c, pa.binary()) for c in columns)], names=["id", "windows", "counts"])
+
 
-    A group holds one or two blocks of a bucket; with two, only pairs across the blocks are compared. Of the
-    buckets that a pair shares, only that of its first common band gives it.
+def _join_classes(group: pa.Table, least: float, similarity: float) -> Iterator[tuple[int, int]]:
+    """Links (a, b) that join the classes of a group's members, one for each join.
+
+    Members in different classes whose sketches agree in a share ``least`` are compared by all their word windows. A group holds one
+    or two blocks of a bucket; with two, only members of different blocks are compared. Of the buckets that a pair
+    shares, only that of its first common band compares it.
     """
+    ids, block = group.column("id").to_numpy(), group.column("block").to_numpy()
+    bucket = group.column("bucket")[0].as_py()
+    marks = np.stack([np.frombuffer(m, np.uint8) for m in group.column("sketch").to_pylist()])
+    keys = np.stack([np.array(k, np.int64) for k in group.column("bands").to_pylist()])
+    windows = [np.frombuffer(w, np.uint64) for w in group.column("windows").to_pylist()]
+    counts = [np.frombuffer(c, np.int32) for c in group.column("counts").to_pylist()]
+    total = np.array([c.sum() for c in counts])
+    classes = np.unique(group.column("class").to_numpy(), return_inverse=True)[1]
+    largest = np.bincount(classes).argmax()
+    crossing = block.min() != block.max()
+    # two members of the largest class are never compared, so the others look for partners
+    for k in np.flatnonzero(classes != largest):
+        near = classes != classes[k]
+        if crossing:
+            near &= block != block[k]
+        near = np.flatnonzero(near)
+        near = near[np.minimum(total[near], total[k]) >= similarity * np.maximum(total[near], total[k]) - 1e-9]
+        near = near[np.count_nonzero(marks[near] == marks[k], axis=1) >= least * marks.shape[1]]
+        near = near[keys[near, (keys[near] == keys[k]).argmax(axis=1)] == bucket]
+        for j in near:
+            if classes[j] == classes[k]:
+                continue
+            at = np.searchsorted(windows[k], windows[j])
+            at[at == len(windows[k])] = 0
+            same = windows[k][at] == windows[j]
+            shared = np.minimum(counts[k][at], counts[j])[same].sum()
+            if shared >= similarity * (total[k] + total[j] - shared) - 1e-9:
+                classes[classes == classes[j]] = classes[k]
+                yield int(ids[k]), int(ids[j])
+
+
+def _group_links(batches: Iterator[pa.RecordBatch], least: float, similarity: float) -> Iterator[pa.RecordBatch]:
+    """The links of each run of rows with equal (bucket, low, high)."""
+    key, held = None, []
+
+    def links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        found = list(_join_classes(pa.Table.from_batches(held), least, similarity)) if held else []
+        return pa.record_batch([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
     for batch in batches:
-        groups = batch.column("members")
-        bounds = groups.offsets.to_numpy()
-        values = groups.values
-        ids, classes, blocks = (values.field(k).to_numpy() for k in ("id", "class", "block"))
-        sketches = values.field("sketch").to_pylist()
-        keys = values.field("bands").flatten().to_numpy().reshape(len(ids), -1) if len(ids) else None
-        buckets = batch.column("bucket").to_numpy()
-        pairs = [np.zeros((0, 2), np.int64)]
-        for bucket, low, high in zip(buckets, bounds[:-1], bounds[1:]):
-            marks = np.frombuffer(b"".join(sketches[low:high]), np.uint8).reshape(high - low, -1)
-            own, group, block = ids[low:high], classes[low:high], blocks[low:high]
-            crossing = block.min() != block.max()
-            for k in range(len(own) - 1):
-                rest = slice(k + 1, None)
-                near = np.count_nonzero(marks[rest] == marks[k], axis=1) >= least * marks.shape[1]
-                near &= group[rest] != group[k]
-                if crossing:
-                    near &= block[rest] != block[k]
-                near = np.flatnonzero(near) + low + k + 1
-                same = keys[near] == keys[low + k]
-                near = near[keys[near, same.argmax(axis=1)] == bucket] if len(near) else near
-                found = ids[near]
-                if len(found):
-                    pairs.append(np.stack([np.full(len(found), own[k]), found], axis=1))
-        found = np.concatenate(pairs)
-        yield pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+        runs = np.column_stack([batch.column(c).to_numpy() for c in ("bucket", "low", "high")])
+        cuts = np.flatnonzero((runs[1:] != runs[:-1]).any(axis=1)) + 1
+        for low, high in zip(np.r_[0, cuts], np.r_[cuts, len(runs)]):
+            if tuple(runs[low]) != key:
+                yield links(held)
+                key, held = tuple(runs[low]), []
+            held.append(batch.slice(low, high - low))
+    yield links(held)
 
 
 def _similar(batches: Iterator[pa.RecordBatch], similarity: float, words: int) -> Iterator[pa.RecordBatch]:
@@ -289,20 +324,22 @@ def near_duplicates(
         F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("members")
     ).where("low != high")
     blocks = mixed.select("bucket", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int").alias("blocks"))
-    placed = (
-        left.join(blocks, "bucket")
+    left = stored(left.select("bucket", "id", "class").join(blocks, "bucket"), f"{path}/mixed")
+    compared = texts.join(left.select("id").distinct(), "id", "left_semi")
+    counted = "id long, windows binary, counts binary"
+    counted = stored(compared.mapInArrow(lambda batches: _window_counts(batches, shingle_words), counted), f"{path}/windows")
+    block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    groups = (
+        left.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "class", "block")
         .join(distinct.select("id", "sketch", "bands"), "id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    )
-    groups = placed.groupBy("bucket", F.least("block", "other"), F.greatest("block", "other")).agg(
-        F.collect_list(F.struct("id", "class", "block", "sketch", "bands")).alias("members")
-    )
-    spread = (similarity * (1 - similarity) / components) ** 0.5
-    rest = groups.select("bucket", "members").mapInArrow(
-        lambda batches: _close_members(batches, similarity - SLACK * spread), "a long, b long"
+        .join(counted, "id")
+        .repartition("bucket", "low", "high")
+        .sortWithinPartitions("bucket", "low", "high")
     )
-    links = links.unionByName(verified(rest, "rest"))
+    least = similarity - SLACK * (similarity * (1 - similarity) / components) ** 0.5
+    rest = groups.mapInArrow(lambda batches: _group_links(batches, least, similarity), "a long, b long")
+    links = links.unionByName(stored(rest, f"{path}/rest-links"))
     found = connected_components(links)
 
     classed = copies.join(found, "id", "left").withColumn("class", F.coalesce("component", "id"))
