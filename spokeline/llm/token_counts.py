@@ -12,10 +12,10 @@ from __future__ import annotations
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Encoding
 
 from spokeline.llm.text_words import row_slices
 from spokeline.llm.word_tokens import WORD_BORDER, WordEncoder, cut_words
@@ -40,8 +40,8 @@ class ChunkMap(NamedTuple):
 class TokenCounter(WordEncoder):
     """Counts tokens word by word; the tables hold numbers in place of ids."""
 
-    def _value(self, encoding: Encoding) -> int:
-        return len(encoding.ids)
+    def _value(self, ids: np.ndarray) -> int:
+        return len(ids)
 
     def _sum(self, words: list[str]) -> int:
         table = self._learn(self.later, set(words), " ")

@@ -9,15 +9,20 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
-from tokenizers import Encoding, Tokenizer
+import numpy as np
+from tokenizers import Tokenizer
 
 #: Distinct words held by a Python worker; beyond it the table starts anew.
 MOST_WORDS = 1_000_000
 #: Longer words aren't held.
 LONGEST = 64
 
+#: New words that are encoded as one text, which costs less than a text for each.
+WORDS_AT_ONCE = 64
+
 #: A border: a space after a word.
 WORD_BORDER = re.compile(r"(?<=\S) ")
 _SPACES = re.compile(r" \s")
@@ -36,12 +41,39 @@ class WordEncoder:
         """``width``: bytes of each id, little-endian."""
         self.tokenizer = Tokenizer.from_file(path)
         self.width = width
+        self.mark = self._separator()
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
 
-    def _value(self, encoding: Encoding) -> bytes:
-        return b"".join([i.to_bytes(self.width, "little") for i in encoding.ids])
+    def _separator(self) -> tuple[str, int] | None:
+        """A special token and its id. What stands between two of them in a text is encoded as if it stood alone."""
+        for id, token in self.tokenizer.get_added_tokens_decoder().items():
+            if token.special and not (token.lstrip or token.rstrip or token.single_word or token.normalized):
+                return token.content, id
+        return None
+
+    def _value(self, ids: np.ndarray) -> bytes:
+        return ids.astype(f"<u{self.width}").tobytes()
+
+    def _encoded(self, pieces: list[str], lead: str) -> Iterator[tuple[str, np.ndarray]]:
+        """Each piece with the ids of ``lead`` and the piece."""
+        mark, id = self.mark or ("", -1)
+        joined = [p for p in pieces if mark and mark not in p]
+        groups = [joined[k : k + WORDS_AT_ONCE] for k in range(0, len(joined), WORDS_AT_ONCE)]
+        if len(joined) < len(pieces):
+            groups += [[p] for p in pieces if not mark or mark in p]
+        texts = [lead + (mark + lead).join(group) for group in groups]
+        for group, encoding in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoding.ids, np.uint32)
+            if len(group) == 1:
+                yield group[0], ids
+                continue
+            ends = [*np.flatnonzero(ids == id).tolist(), len(ids)]
+            start = 0
+            for piece, end in zip(group, ends):
+                yield piece, ids[start:end]
+                start = end + 1
 
     def _learn(self, known: dict[str, bytes], pieces: set[str], lead: str) -> dict[str, bytes]:
         """Encode the pieces that aren't known; returns a table that has all of them."""
@@ -51,10 +83,8 @@ class WordEncoder:
             new = list(pieces)
         long = {}
         for low in range(0, len(new), 4096):
-            part = new[low : low + 4096]
-            found = self.tokenizer.encode_batch_fast([lead + p for p in part], add_special_tokens=False)
-            for piece, encoding in zip(part, found):
-                (known if len(piece) <= LONGEST else long)[piece] = self._value(encoding)
+            for piece, ids in self._encoded(new[low : low + 4096], lead):
+                (known if len(piece) <= LONGEST else long)[piece] = self._value(ids)
         return known | long if long else known
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
