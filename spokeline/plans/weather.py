@@ -56,7 +56,10 @@ def weather_observations_by_month(spark: SparkSession, data_dir: str) -> DataFra
 def trip_weather_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips left-joined to the observations of their start hour."""
     trips = read_table(configure(spark), data_dir, "bike_trips")
-    return ops.trip_weather_pairs(trips, view(spark, data_dir))
+    # stored once, since the join first measures its smaller side
+    path = f"{new_work_dir(spark, 'trip_weather_pairs')}/observations"
+    view(spark, data_dir).write.parquet(path)
+    return ops.trip_weather_pairs(trips, spark.read.parquet(path))
 
 
 def trips_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,11 +28,13 @@ def read_weather_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    # The parser stops at the end of the first value. Inside brackets and inside braces the whole body must
-    # be one value: text after it breaks at least one of the two, and a second value makes a second element.
+    # The parser stops at the end of the first value. Inside brackets the whole body must be one value: text after it breaks
+    # it, and a second value makes a second element. Only a body that closes more brackets than it opens could still pass,
+    # so a body that isn't an array or has two closing brackets in a row is also parsed inside braces.
     wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
-    closed = F.try_parse_json(F.concat(F.lit('{"a":'), "body", F.lit("}")))
-    whole = files.select("file_path", F.when(closed.isNotNull() & (F.size(wrapped) == 1), wrapped[0]).alias("doc"))
+    plain = F.col("body").rlike(r"^\s*\[") & ~F.col("body").rlike(r"\]\s*\]")
+    closed = F.when(plain, True).otherwise(F.try_parse_json(F.concat(F.lit('{"a":'), "body", F.lit("}"))).isNotNull())
+    whole = files.select("file_path", F.when((F.size(wrapped) == 1) & closed, wrapped[0]).alias("doc"))
     return whole.withColumn("elements", F.try_variant_get("doc", "$", "array<variant>"))
 
 
