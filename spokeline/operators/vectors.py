@@ -1,4 +1,4 @@
-"""Nearest-neighbour search by cosine similarity: exact blocked search and an inverted-file index.
+"""Exact nearest-neighbour search by cosine similarity, in blocks.
 
 Exact search compares every query with every candidate of its group, but never emits the pairs:
 queries and candidates of a group are hashed into blocks, each (query block, candidate block) pair is
@@ -149,103 +149,3 @@ def nearest(
         .where(F.col("rank") <= k)
         .select(query_key, "rank", *candidate_keys, "score", *payload)
     )
-
-
-def ivf_nearest(
-    vectors: DataFrame,
-    k: int,
-    key: str = "vec_id",
-    vec: str = "embedding",
-    n_lists: int | None = None,
-    target_recall: float = 0.95,
-    calibration_queries: int = 256,
-    train_points_per_list: int = 64,
-    seed: int = 7,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Approximate self-search over an inverted-file index (cosine, excluding each vector itself).
-
-    Unit vectors are clustered with distributed k-means (MLlib) into ``n_lists`` lists (default
-    ``sqrt(n)``); each vector is stored in its nearest list and searched in its ``n_probe`` nearest
-    lists with the exact blocked search above, so returned scores are exact cosines and only
-    neighbours stored outside the probed lists can be missed.
-
-    The list centroids are trained on a random sample of about ``train_points_per_list`` vectors
-    per list (all vectors when there are fewer); every vector is then assigned and searched. The
-    centroid matrix (``n_lists`` x dimension, growing with the square root of the collection) is
-    shipped once per executor as a broadcast variable.
-
-    ``n_probe`` is calibrated, not guessed: for a random sample of about ``calibration_queries``
-    queries the exact neighbours are computed, and ``n_probe`` is the smallest number of lists that
-    contains at least ``target_recall`` of them. Data without cluster structure therefore probes
-    more lists; well-clustered data probes few.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    base = vectors.where(usable(F.col(vec))).select(key, F.col(vec).cast("array<double>").alias("_v"))
-    norm = F.sqrt(F.aggregate("_v", F.lit(0.0), lambda a, x: a + x * x))
-    unit = base.select(key, "_v", F.transform("_v", lambda x: x / norm).alias("_u"))
-    n = unit.count()
-    if n < 2:
-        qkey = f"_q_{key}"
-        return nearest(
-            base.withColumnRenamed(key, qkey), base, k, qkey, [key], "_v", "_v", exclude_same=(qkey, key)
-        ).withColumnRenamed(qkey, "query_id")
-    n_lists = min(n, n_lists or max(1, int(round(math.sqrt(n)))))
-    training = unit.sample(fraction=min(1.0, train_points_per_list * n_lists / n), seed=seed)
-    model = KMeans(k=n_lists, seed=seed, maxIter=15, featuresCol="_f").fit(
-        training.select(array_to_vector("_u").alias("_f"))
-    )
-    centers = np.array([c for c in model.clusterCenters()], dtype=np.float64)
-    centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
-    n_lists = centers.shape[0]
-    shared = vectors.sparkSession.sparkContext.broadcast(centers)
-
-    def lists_udf(m: int):
-        @F.pandas_udf(T.ArrayType(T.IntegerType()))
-        def nearest_lists(u: pd.Series) -> pd.Series:
-            U = np.array(u.tolist(), dtype=np.float64)
-            order = np.argsort(-(U @ shared.value.T), axis=1, kind="stable")[:, :m]
-            return pd.Series(list(order.astype(np.int32)))
-
-        return nearest_lists
-
-    qkey = f"_q_{key}"
-    stored = unit.select(key, "_v", lists_udf(1)("_u")[0].alias("_list"))
-
-    # calibration: where do the exact neighbours of sample queries sit in their probe order?
-    sample = unit.sample(fraction=min(1.0, calibration_queries / n), seed=seed)
-    calib = sample.select(F.col(key).alias(qkey), "_v", lists_udf(n_lists)("_u").alias("_order"))
-    exact = nearest(calib, base, k, qkey, [key], "_v", "_v", exclude_same=(qkey, key), block_rows=block_rows)
-    positions = (
-        exact.join(calib.select(qkey, "_order"), qkey)
-        .join(stored.select(key, "_list"), key)
-        .select((F.array_position("_order", F.col("_list")) - 1).alias("_pos"))
-        .groupBy("_pos")
-        .count()
-        .collect()
-    )
-    total = sum(r["count"] for r in positions)
-    n_probe, covered = n_lists, 0
-    for r in sorted(positions, key=lambda r: r["_pos"]):
-        covered += r["count"]
-        if total and covered / total >= target_recall:
-            n_probe = int(r["_pos"]) + 1
-            break
-
-    probing = unit.select(F.col(key).alias(qkey), "_v", F.explode(lists_udf(n_probe)("_u")).alias("_list"))
-    hits = nearest(
-        probing,
-        stored,
-        k,
-        qkey,
-        [key],
-        "_v",
-        "_v",
-        group=(F.col("_list"), F.col("_list")),
-        exclude_same=(qkey, key),
-        block_rows=block_rows,
-    )
-    # a query meets each candidate in at most one probed list, so (query, candidate) pairs are unique
-    return hits.withColumnRenamed(qkey, "query_id")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.operators.vectors import ivf_nearest, nearest
-from spokeline.session import configure
+from spokeline.operators.vector_index import VectorIndex
+from spokeline.operators.vectors import nearest
+from spokeline.session import configure, new_work_dir
 from spokeline.tables import read_table
 
 
@@ -37,7 +38,10 @@ def vector_search_filtered(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 
 def vector_search_approx(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Approximate :func:`vector_search` through an inverted-file index, for large collections."""
-    return ivf_nearest(_embeddings(spark, data_dir), k)
+    v = _embeddings(spark, data_dir)
+    index = VectorIndex(spark, new_work_dir(spark, "vector_search_approx"), v.select("vec_id").schema)
+    index.build(v)
+    return index.search(v.withColumnRenamed("vec_id", "query_id"), "query_id", k, exclude_same=("query_id", "vec_id"))
 
 
 _PAIRS_SQL = """

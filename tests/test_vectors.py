@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from spokeline.operators.vector_index import VectorIndex
 from spokeline.operators.vectors import nearest
 from spokeline.plans import search
+from spokeline.session import new_work_dir
 from tests.oracle import assert_same_rows, duckdb_result
 
 
@@ -48,3 +50,26 @@ def test_equal_vectors_rank_by_id(spark):
     for q in range(240):
         same = [v for v in range(q % 6, 240, 6) if v != q]
         assert [found[q, r] for r in (1, 2, 3)] == same[:3]
+
+
+def test_stored_index_follows_changes_and_reads_few_cells(spark):
+    rng = np.random.default_rng(5)
+    kinds = rng.normal(size=(40, 24))
+    points = kinds[rng.integers(0, 40, 4000)] + 0.2 * rng.normal(size=(4000, 24))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    vectors = spark.createDataFrame([*rows, (9000, None), (9001, [0.0] * 24)], "vec_id bigint, embedding array<double>")
+    index = VectorIndex(spark, new_work_dir(spark, "index"), vectors.select("vec_id").schema)
+    index.build(vectors.where("vec_id % 10 != 0"))
+    parts = index.cells.latest().parts
+    index.update(vectors.where("vec_id % 100 = 1"), vectors.where("vec_id = 0"))
+    assert set(parts) & set(index.cells.latest().parts)
+    index.update(vectors.limit(0), vectors.where("vec_id % 10 = 0 and vec_id > 0"))
+    assert index.cells.current().count() == 3960
+    queries = vectors.where("vec_id % 40 = 1").withColumnRenamed("vec_id", "q")
+    got = {(r.q, r.vec_id) for r in index.search(queries, "q", 5).collect()}
+    kept = vectors.where("vec_id % 100 != 1")
+    want = {(r.q, r.vec_id) for r in nearest(queries, kept, 5, "q", ["vec_id"]).collect()}
+    assert len(got) == len(want) == 500 and len(got & want) >= 0.9 * len(want)
+    assert index.centres.current().first().probes <= 12  # of about 60 cells
+    # more than any cell holds: the exact search answers
+    assert index.search(queries.where("q = 1"), "q", 3000).count() == 3000
