@@ -13,7 +13,6 @@ NULL, hold a NULL element or have zero norm are skipped. Ties break by the candi
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pandas as pd

@@ -20,18 +20,14 @@ def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.stage_listing(_lines(spark, data_dir))
 
 
-def _staged_load(spark: SparkSession, data_dir: str, job: str, pattern=landing.TRIP_FILE_PATTERN) -> str:
-    work = new_work_dir(spark, job)
-    return landing.ingest_trip_lines(_lines(spark, data_dir), work, pattern)["staging"]
-
-
 def run_trip_load(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The full load: trip table appended, quarantine and per-file report written.
+    """The full load: files listed, trip table appended, quarantine and per-file report written.
 
     The lines are parsed once; the loaded rows become a part of the trip table as written (no copy),
     and the quarantine and report are derived from the same staged parse.
     """
     work = new_work_dir(spark, "trip_csv_load")
+    landing.stage_listing(_lines(spark, data_dir)).write.parquet(f"{work}/listing")
     staged = landing.ingest_trip_lines(_lines(spark, data_dir), work)
     table = VersionedTable(spark, work, "trips")
     table.create_empty(TRIP_SCHEMA, "create table trips")
@@ -39,6 +35,7 @@ def run_trip_load(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     landing.rejected_lines(spark, staged["staging"]).write.mode("append").parquet(f"{work}/quarantine")
     landing.load_report(spark, staged["staging"]).write.mode("append").parquet(f"{work}/load_report")
     return {
+        "listing": spark.read.parquet(f"{work}/listing"),
         "trips": table.current(),
         "rejects": spark.read.parquet(f"{work}/quarantine"),
         "report": spark.read.parquet(f"{work}/load_report"),
