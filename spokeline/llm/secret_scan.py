@@ -7,7 +7,7 @@ every long unbroken token is a candidate. Its encoding is inferred from its char
 ask whether it could be a random string in that encoding: the chi-squared statistic of its characters, the
 number of runs above and below the middle of the alphabet, and the correlation of neighbours. A token that
 passes is a discovery only if ordinary text would hardly give its pairs of neighbouring characters. How often
-ordinary text has each pair is counted in the corpus's own short words. The Benjamini-Hochberg rule bounds the
+ordinary text has each pair is counted in all of the corpus's own short words. The Benjamini-Hochberg rule bounds the
 share of false discoveries among the candidates of each encoding and length, so that many ordinary
 tokens of one form don't hide a key of another.
 """
@@ -64,8 +64,8 @@ ENCODINGS = (
     DIGITS + UPPER,
     UPPER + LOWER + DIGITS + SYMBOLS,
 )
-#: Words of ordinary text are shorter than candidates; they are read from so many characters in the middle of each text.
-WORD, WORDS_FROM = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{2,19}(?![A-Za-z0-9+/_-])", 1000
+#: Words of ordinary text are shorter than candidates.
+WORD = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{2,19}(?![A-Za-z0-9+/_-])"
 #: Chance that the case changes between two letters, as in names joined by capitals.
 CASE_CHANGE = 0.25
 #: Candidates of at least this length are one group.
@@ -136,9 +136,7 @@ def _pair_logs(docs: DataFrame) -> list[np.ndarray]:
     Letters are counted without their case and all digits as one, so that capitals and numbers are ordinary
     even where the words have few of them.
     """
-    text = F.coalesce("text", F.lit(""))
-    middle = F.substring(text, F.greatest(F.lit(1), F.floor((F.length(text) - WORDS_FROM) / 2).cast("int")), F.lit(WORDS_FROM))
-    words = docs.select(F.explode(F.regexp_extract_all(middle, F.lit(WORD), F.lit(0))).alias("word")).distinct()
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word")).distinct()
     word = F.translate("word", DIGITS, "0" * 10)
     pairs = F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda k: F.substring(word, k, F.lit(2)))
     # At most one row for each pair of characters.

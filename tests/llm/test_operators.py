@@ -20,7 +20,7 @@ from spokeline.llm.mixing import mix_sources
 from spokeline.llm.near_dedup import near_duplicates
 from spokeline.llm.packing import best_fit, pack_documents
 from spokeline.llm.quality_rules import judge_quality
-from spokeline.llm.secret_scan import MASK, count_kind, find_secrets, mask_spans, spans_text
+from spokeline.llm.secret_scan import MASK, _pair_logs, count_kind, find_secrets, mask_spans, spans_text
 from spokeline.llm.token_counts import TokenCounter, count_tokens
 from spokeline.llm.token_files import KeyIndex, read_token_files, write_token_files
 from spokeline.llm.vector_dedup import link_vectors
@@ -209,6 +209,14 @@ def test_rare_keys_of_every_encoding_among_ordinary_tokens(spark):
     assert {r.doc_id for r in found} == set(range(len(joined), len(texts)))
 
 
+def test_ordinary_pairs_are_counted_in_whole_texts(spark):
+    short = prose(4, 60)
+    long = f"{short} {'. ' * 3000} quartz"
+    texts = [[(1, short), (2, "quartz"), (3, None)], [(1, long)]]
+    apart, together = (_pair_logs(spark.createDataFrame(t, "doc_id long, text string")) for t in texts)
+    assert all(np.array_equal(a, b) for a, b in zip(apart, together))
+
+
 def test_web_archive_round_trip(spark):
     fake = "WARC/1.1\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     big = "é" * 600
