@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spokeline.operators.vector_index import VectorIndex
-from spokeline.operators.vectors import nearest
+from spokeline.operators.vectors import BLOCK_ROWS, _blocks, nearest
 from spokeline.plans import search
 from spokeline.session import new_work_dir
 from tests.oracle import assert_same_rows, duckdb_result
@@ -52,6 +53,27 @@ def test_equal_vectors_rank_by_id(spark):
         assert [found[q, r] for r in (1, 2, 3)] == same[:3]
 
 
+def test_vectors_are_copied_to_few_blocks_however_many_there_are(spark):
+    def blocks(n):
+        rows = spark.range(n).withColumn("_group", F.lit(0))
+        return _blocks(rows, rows, BLOCK_ROWS).first()
+
+    assert blocks(20_000) == blocks(200_000)
+
+
+def test_blocks_of_several_slices_find_all(spark):
+    points = np.random.default_rng(8).normal(size=(18_000, 6))
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id bigint, embedding array<double>")
+    queries = vectors.where("vec_id % 6 = 0").withColumnRenamed("vec_id", "q")
+    hits = nearest(queries, vectors, 3, "q", ["vec_id"], exclude_same=("q", "vec_id")).toPandas()
+    assert len(hits) == 9000
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    scores = unit[::6] @ unit.T
+    scores[np.arange(3000), np.arange(0, 18_000, 6)] = -1
+    want = np.argsort(-scores, axis=1)[:, :3]
+    assert (hits.sort_values(["q", "rank"]).vec_id.to_numpy().reshape(-1, 3) == want).all()
+
+
 def test_stored_index_follows_changes_and_reads_few_cells(spark):
     rng = np.random.default_rng(5)
     kinds = rng.normal(size=(40, 24))
