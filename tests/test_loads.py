@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeline.plans import loads
-from spokeline.session import configure
+from spokeline.session import configure, new_work_dir
 from spokeline.sources import landing
 from tests.oracle import assert_same_rows
 
@@ -168,3 +168,23 @@ def test_weather_body_must_be_one_array(spark):
     rejected = {r.file_path: r.reason for r in weather_rejects(files).collect()}
     assert set(rejected) == set(bodies) - {"two elements", "repeated key", "empty"}
     assert {k for k, reason in rejected.items() if "not an array" in reason} == {"object", "null"}
+
+
+def test_stream_parses_by_one_plan_and_numbers_rejected_lines(spark, tmp_path, monkeypatch):
+    from spokeline.streaming import ingest
+
+    # The lines are made up for the test.
+    for k in range(3):
+        (tmp_path / f"in{k}.csv").write_text("60\n" * (k + 1) + "sixty\n61\n")
+    calls = []
+    parse = landing.parse_trip_lines
+    monkeypatch.setattr(landing, "parse_trip_lines", lambda lines: calls.append(1) or parse(lines))
+    out = new_work_dir(spark, "stream")
+    query = ingest.start_trip_ingest(
+        spark, f"file://{tmp_path}", f"{out}/trips", f"{out}/rejects", f"{out}/progress", available_now=True, max_files_per_trigger=1
+    )
+    query.awaitTermination()
+    assert len(calls) == 1
+    assert ingest.read_batches(spark, f"{out}/trips").count() == 9
+    rejects = ingest.read_batches(spark, f"{out}/rejects").select("file_path", "line_no", "line").collect()
+    assert sorted(map(tuple, rejects)) == [(f"in{k}.csv", k + 2, "sixty") for k in range(3)]
