@@ -125,3 +125,13 @@ def check_durations(trips: DataFrame) -> DataFrame:
             "lasts_days": F.coalesce(longest >= DAY_SECONDS, F.lit(False)),
         }
     )
+
+
+def split_by_duration(trips: DataFrame) -> dict[bool, DataFrame]:
+    """The checked trips with a flag (True) and without one (False).
+
+    Each side only filters, so it can be written row by row; one write partitioned by the flag would sort all trips of a task.
+    """
+    checked = check_durations(trips)
+    outlier = F.col("disagrees") | F.col("lasts_days")
+    return {True: checked.where(outlier), False: checked.where(~outlier)}

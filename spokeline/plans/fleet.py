@@ -29,14 +29,13 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips to review for their duration.
 
-    One pass splits the trips into two tables: ``outlier=true`` is the review table returned here, and
+    The trips are written as two tables: ``outlier=true`` is the review table returned here, and
     ``outlier=false`` holds the trips that averages should read.
     """
     path = new_work_dir(configure(spark), "trip_durations")
-    checked = ops.check_durations(read_table(spark, data_dir, "bike_trips"))
-    checked = checked.selectExpr("*", "disagrees OR lasts_days AS outlier")
-    checked.write.partitionBy("outlier").parquet(path)
-    return spark.read.schema(checked.schema).parquet(path).where("outlier").drop("outlier")
+    for outlier, trips in ops.split_by_duration(read_table(spark, data_dir, "bike_trips")).items():
+        trips.write.parquet(f"{path}/outlier={str(outlier).lower()}")
+    return spark.read.parquet(f"{path}/outlier=true")
 
 
 _MENTIONS_SQL = """

@@ -46,3 +46,24 @@ def test_moves_within_a_day_and_over_days(spark):
     moves = {(r.from_station_id, r.to_station_id, r.found_at) for r in ops.bike_relocations(trips).collect()}
     assert moves == {(11, 12, at(1, 12)), (13, 14, at(4, 7))}
     assert ops.bike_relocations(trips.limit(0)).count() == 0
+
+
+def test_trips_are_split_by_duration_without_sorting(spark, odd, capsys):
+    trips = spark.read.parquet(f"{odd}/bike_trips.parquet")
+    parts = ops.split_by_duration(trips)
+    for part in parts.values():
+        part.explain()
+    plans = capsys.readouterr().out
+    assert "Filter" in plans and "Sort" not in plans and "Exchange" not in plans
+    together = parts[True].unionByName(parts[False]).select(*trips.columns)
+    assert together.exceptAll(trips).isEmpty() and trips.exceptAll(together).isEmpty()
+
+
+def test_review_table_is_written_without_sorting(spark, odd, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    def sorts(self, *columns):
+        raise AssertionError("a partitioned write sorts all trips of a task")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorts)
+    assert fleet.trip_duration_outliers(spark, odd).where("NOT disagrees AND NOT lasts_days").isEmpty()
