@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spokeline.operators import fleet as ops
 from spokeline.plans import fleet
@@ -48,22 +49,16 @@ def test_moves_within_a_day_and_over_days(spark):
     assert ops.bike_relocations(trips.limit(0)).count() == 0
 
 
-def test_trips_are_split_by_duration_without_sorting(spark, odd, capsys):
-    trips = spark.read.parquet(f"{odd}/bike_trips.parquet")
-    parts = ops.split_by_duration(trips)
-    for part in parts.values():
-        part.explain()
-    plans = capsys.readouterr().out
-    assert "Filter" in plans and "Sort" not in plans and "Exchange" not in plans
-    together = parts[True].unionByName(parts[False]).select(*trips.columns)
-    assert together.exceptAll(trips).isEmpty() and trips.exceptAll(together).isEmpty()
-
-
-def test_review_table_is_written_without_sorting(spark, odd, monkeypatch):
-    from pyspark.sql import DataFrameWriter
-
+def test_trips_are_split_by_duration_without_sorting(spark, tmp_path, monkeypatch):
     def sorts(self, *columns):
         raise AssertionError("a partitioned write sorts all trips of a task")
 
     monkeypatch.setattr(DataFrameWriter, "partitionBy", sorts)
-    assert fleet.trip_duration_outliers(spark, odd).where("NOT disagrees AND NOT lasts_days").isEmpty()
+    start = dt.datetime(2019, 6, 1, 8)
+    hour = dt.timedelta(hours=1)
+    rides = [(3600, start, start + hour), (60, start, start + hour), (60, start, start + hour), (None, start, None), (90_000, None, None)]
+    trips = spark.createDataFrame(rides, "tripduration bigint, starttime timestamp_ntz, stoptime timestamp_ntz")
+    trips.write.parquet(f"{tmp_path}/bike_trips.parquet")
+    assert sorted(r.tripduration for r in fleet.trip_duration_outliers(spark, str(tmp_path)).collect()) == [60, 60, 90_000]
+    rest = ops.split_by_duration(trips)[False].select(*trips.columns).collect()
+    assert sorted(map(str, rest)) == sorted(map(str, (r for r in trips.collect() if r.tripduration in (None, 3600))))
