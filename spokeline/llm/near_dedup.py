@@ -14,6 +14,9 @@ point is later than everything the signature still needs.
 Candidates share a band of components. Exact copies are collapsed first. Within a band bucket each
 document is compared with centres of the bucket, not with every other member. Members that stay
 in different classes after that are compared inside their block, which gives one link for each two classes that it joins.
+
+The larger a corpus is, the more unlike texts share a bucket by chance. So an outline, a small part of the signature, travels
+first, and only texts whose outlines agree are read again and moved.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 
 from spokeline.llm.components import connected_components, stored
 from spokeline.llm.text_words import find_words, mix, row_slices, shingles
+from spokeline.operators.joins import broadcast_if_small
 from spokeline.session import new_work_dir
 
 SHINGLE_WORDS = 5
@@ -42,6 +46,9 @@ DRAWN = 1 << 15
 SLACK = 4.0
 # Components of a signature. The bands use the first of them; all serve the estimate.
 COMPONENTS = 1024
+# Components of an outline, the last of the signature, and the standard errors by which it may underrate a pair.
+OUTLINE = 128
+OUTLINE_SLACK = 5.0
 
 _SEED = np.uint64(0x9E3779B97F4A7C15)
 
@@ -122,11 +129,74 @@ def _sign(
                     *[c.slice(low, high - low) for c in others],
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].reshape(-1))),
                     pa.array([m.tobytes() for m in marks.astype(np.uint8)], pa.binary()),
+                    pa.array([m.tobytes() for m in marks[:, -OUTLINE:].astype(np.uint8)], pa.binary()),
                 ],
-                names=["row", "doc", "id", "digest", "bands", "sketch"],
+                names=["row", "doc", "id", "digest", "bands", "sketch", "outline"],
             )
 
 
+def _least_share(similarity: float, components: int, slack: float) -> float:
+    """The share of equal components below which a pair of this similarity hardly ever falls."""
+    return similarity - slack * (similarity * (1 - similarity) / components) ** 0.5
+
+
+def _outlines(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Outlines as an array with a row for each."""
+    values = column.to_pylist()
+    return np.frombuffer(b"".join(values), np.uint8).reshape(len(values), len(values[0]) if values else 0)
+
+
+def _alike(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs (a, b, outline_a, outline_b) whose outlines agree in a share ``least``."""
+    for batch in batches:
+        if len(batch):
+            same = _outlines(batch.column(2)) == _outlines(batch.column(3))
+            yield batch.select(["a", "b"]).filter(pa.array(same.mean(axis=1) >= least))
+
+
+def _runs(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The first row of each run of rows with equal (bucket, low, high)."""
+    runs = np.column_stack([rows.column(c).to_numpy() for c in ("bucket", "low", "high")])
+    return np.flatnonzero(np.r_[True, (runs[1:] != runs[:-1]).any(axis=1)])
+
+
+def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of sorted batches as tables that end where a run of equal (bucket, low, high) ends."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if len(batch):
+            rows = pa.Table.from_batches([*held, batch])
+            last = int(_runs(rows)[-1])
+            if last:
+                yield rows.slice(0, last)
+            held = rows.slice(last).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _with_partners(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Keep the members of each group whose outline agrees in a share ``least`` with that of a member of another class.
+
+    A group is a run of equal (bucket, low, high); if it holds two blocks, partners are of different blocks.
+    """
+    for rows in _whole_runs(batches):
+        first = _runs(rows)
+        size = np.diff(np.r_[first, len(rows)])
+        end = np.repeat(first + size, size)
+        low, high, classes, block = (rows.column(c).to_numpy() for c in ("low", "high", "class", "block"))
+        marks = _outlines(rows.column("outline"))
+        found = np.zeros(len(rows), bool)
+        # all groups at once: every member with the next one, then with the one after that
+        at, step = np.arange(len(rows)), 1
+        while len(at := at[at + step < end[at]]):
+            apart = (classes[at] != classes[at + step]) & ((low[at] == high[at]) | (block[at] != block[at + step]))
+            a = at[apart]
+            a = a[(marks[a] == marks[a + step]).mean(axis=1) >= least]
+            found[a] = found[a + step] = True
+            step += 1
+        yield from rows.drop_columns("outline").filter(pa.array(found)).to_batches()
+
+
 def _window_counts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """(id, windows, counts): each text's distinct word windows in ascending order, and how often they occur."""
     for batch in batches:
@@ -254,7 +324,7 @@ def near_duplicates(
     signed = stored(
         texts.select(F.monotonically_increasing_id().alias("row"), "*").mapInArrow(
             lambda batches: _sign(batches, bands, band_rows, shingle_words, components),
-            "row long, doc long, id long, digest string, bands array<long>, sketch binary",
+            "row long, doc long, id long, digest string, bands array<long>, sketch binary, outline binary",
         ),
         f"{path}/signatures",
     )
@@ -289,10 +359,19 @@ def near_duplicates(
         f"{path}/buckets",
     )
 
+    outlines = distinct.select("id", "outline")
+    least_outline = _least_share(similarity, min(OUTLINE, components), OUTLINE_SLACK)
+
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{path}/{name}-pairs")
-        side_a = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-        side_b = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        outline_a, outline_b = (outlines.select(F.col("id").alias(c), F.col("outline").alias(f"outline_{c}")) for c in "ab")
+        pairs = pairs.join(outline_a, "a").join(outline_b, "b").select("a", "b", "outline_a", "outline_b")
+        pairs = stored(pairs.mapInArrow(lambda batches: _alike(batches, least_outline), "a long, b long"), f"{path}/{name}-pairs")
+        compared = texts.join(
+            broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "id", "left_semi"
+        )
+        side_a = compared.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+        side_b = compared.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
         both = pairs.join(side_a, "a").join(side_b, "b").select("a", "b", "text_a", "text_b")
         return stored(
             both.mapInArrow(lambda batches: _similar(batches, similarity, shingle_words), "a long, b long"),
@@ -325,19 +404,29 @@ def near_duplicates(
     ).where("low != high")
     blocks = mixed.select("bucket", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int").alias("blocks"))
     left = stored(left.select("bucket", "id", "class").join(blocks, "bucket"), f"{path}/mixed")
-    compared = texts.join(left.select("id").distinct(), "id", "left_semi")
-    counted = "id long, windows binary, counts binary"
-    counted = stored(compared.mapInArrow(lambda batches: _window_counts(batches, shingle_words), counted), f"{path}/windows")
     block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
     groups = (
         left.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "class", "block")
-        .join(distinct.select("id", "sketch", "bands"), "id")
+        .join(outlines, "id")
+        .repartition("bucket", "low", "high")
+        .sortWithinPartitions("bucket", "low", "high")
+        .select("bucket", "low", "high", "id", "class", "block", "outline")
+    )
+    member = "bucket long, low int, high int, id long, class long, block int"
+    groups = stored(groups.mapInArrow(lambda batches: _with_partners(batches, least_outline), member), f"{path}/partners")
+    ids = broadcast_if_small(groups.select("id").distinct())
+    counted = "id long, windows binary, counts binary"
+    compared = texts.join(ids, "id", "left_semi").mapInArrow(lambda batches: _window_counts(batches, shingle_words), counted)
+    counted = stored(compared, f"{path}/windows")
+    sketches = signed.select("row", "id", "sketch", "bands").join(ids, "id", "left_semi").join(copies.select("row"), "row", "left_semi")
+    groups = (
+        groups.join(sketches.drop("row"), "id")
         .join(counted, "id")
         .repartition("bucket", "low", "high")
         .sortWithinPartitions("bucket", "low", "high")
     )
-    least = similarity - SLACK * (similarity * (1 - similarity) / components) ** 0.5
+    least = _least_share(similarity, components, SLACK)
     rest = groups.mapInArrow(lambda batches: _group_links(batches, least, similarity), "a long, b long")
     links = links.unionByName(stored(rest, f"{path}/rest-links"))
     found = connected_components(links)
