@@ -40,8 +40,8 @@ class ChunkMap(NamedTuple):
 class TokenCounter(WordEncoder):
     """Counts tokens word by word; the tables hold numbers in place of ids."""
 
-    def _value(self, ids: np.ndarray) -> int:
-        return len(ids)
+    def _values(self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[int]:
+        return (ends - starts).tolist()
 
     def _sum(self, words: list[str]) -> int:
         table = self._learn(self.later, set(words), " ")

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Distinct words held by a Python worker; beyond it the table starts anew.
 MOST_WORDS = 1_000_000
@@ -42,8 +42,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = width
         self.mark = self._separator()
+        self.begins = self._beginnings()
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
+        self.long: dict[str, list[str]] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
 
     def _separator(self) -> tuple[str, int] | None:
@@ -53,49 +55,67 @@ class WordEncoder:
                 return token.content, id
         return None
 
-    def _value(self, ids: np.ndarray) -> bytes:
-        return ids.astype(f"<u{self.width}").tobytes()
-
-    def _encoded(self, pieces: list[str], lead: str) -> Iterator[tuple[str, np.ndarray]]:
-        """Each piece with the ids of ``lead`` and the piece."""
+    def _beginnings(self) -> np.ndarray | None:
+        """For each id whether it begins with a space, if the tokenizer gives every word after a space one such id, its first."""
+        cut = self.tokenizer.pre_tokenizer
+        if not isinstance(cut, pre_tokenizers.ByteLevel) or not cut.use_regex or cut.add_prefix_space or self.tokenizer.normalizer:
+            return None
+        vocabulary = self.tokenizer.get_vocab()
+        begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        begins[[id for token, id in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a space
+        return begins
+
+    def _values(self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """What the tables hold for the words whose ids lie from ``starts`` to ``ends``."""
+        data = ids.astype(f"<u{self.width}").tobytes()
+        return [data[a:b] for a, b in zip((starts * self.width).tolist(), (ends * self.width).tolist())]
+
+    def _encoded(self, pieces: list[str], lead: str) -> Iterator[tuple[str, bytes]]:
+        """Each piece with the value of the ids of ``lead`` and the piece."""
         mark, id = self.mark or ("", -1)
-        joined = [p for p in pieces if mark and mark not in p]
-        groups = [joined[k : k + WORDS_AT_ONCE] for k in range(0, len(joined), WORDS_AT_ONCE)]
-        if len(joined) < len(pieces):
-            groups += [[p] for p in pieces if not mark or mark in p]
-        texts = [lead + (mark + lead).join(group) for group in groups]
-        for group, encoding in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array(encoding.ids, np.uint32)
-            if len(group) == 1:
-                yield group[0], ids
-                continue
-            ends = [*np.flatnonzero(ids == id).tolist(), len(ids)]
-            start = 0
-            for piece, end in zip(group, ends):
-                yield piece, ids[start:end]
-                start = end + 1
+        plain, joined, single = [], [], []
+        for p in pieces:
+            if not mark or mark in p:
+                single.append(p)
+            elif self.begins is not None and lead == " " and p and " " not in p and p.strip() == p:
+                plain.append(p)
+            else:
+                joined.append(p)
+        for words, between in ((plain, lead), (joined, mark + lead), (single, None)):
+            size = WORDS_AT_ONCE if between is not None else 1
+            groups = [words[k : k + size] for k in range(0, len(words), size)]
+            texts = [lead + (between or "").join(group) for group in groups]
+            for group, encoding in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(encoding.ids, np.uint32)
+                if words is plain:
+                    starts = np.flatnonzero(self.begins[ids])
+                    ends = np.r_[starts[1:], len(ids)]
+                else:
+                    ends = np.r_[np.flatnonzero(ids == id) if len(group) > 1 else [], len(ids)].astype(np.int64)
+                    starts = np.r_[0, ends[:-1] + 1]
+                yield from zip(group, self._values(ids, starts, ends), strict=True)
 
     def _learn(self, known: dict[str, bytes], pieces: set[str], lead: str) -> dict[str, bytes]:
-        """Encode the pieces that aren't known; returns a table that has all of them."""
-        new = [p for p in pieces if p not in known]
+        """Encode the pieces that aren't known; returns the table, which has all of them until it learns again."""
+        for piece in self.long.pop(lead, []):
+            known.pop(piece, None)
+        new = pieces.difference(known)
         if len(known) + len(new) > MOST_WORDS:
             known.clear()
-            new = list(pieces)
-        long = {}
+            new = pieces
+        self.long[lead] = [p for p in new if len(p) > LONGEST]
+        new = list(new)
         for low in range(0, len(new), 4096):
-            for piece, ids in self._encoded(new[low : low + 4096], lead):
-                (known if len(piece) <= LONGEST else long)[piece] = self._value(ids)
-        return known | long if long else known
+            known.update(self._encoded(new[low : low + 4096], lead))
+        return known
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; null is an empty text. Special tokens are found in texts, none is added."""
         cut = [cut_words(t or "") for t in texts]
-        later: set[str] = set()
-        for pieces in cut:
-            later.update(pieces[1:])
-        first = self._learn(self.first, {pieces[0] for pieces in cut}, "")
-        rest = self._learn(self.later, later, " ")
-        return [first[p[0]] + b"".join([rest[x] for x in p[1:]]) for p in cut]
+        heads = [pieces.pop(0) for pieces in cut]
+        first = self._learn(self.first, set(heads), "")
+        rest = self._learn(self.later, set().union(*cut), " ")
+        return [first[head] + b"".join(map(rest.__getitem__, pieces)) for head, pieces in zip(heads, cut)]
 
 
 @lru_cache(maxsize=2)
