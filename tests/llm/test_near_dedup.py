@@ -55,3 +55,15 @@ def test_classes_equal_those_of_exact_similarity(spark, monkeypatch, block):
     assert len(set(want.values())) > 8
     assert {r.doc_id: r.class_id for r in got} == want
     assert {r.doc_id for r in got if r.kept} == set(want.values())
+
+
+def test_unlike_texts_of_a_bucket_are_not_moved(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(module, "new_work_dir", lambda spark, job: str(tmp_path))
+    rng = random.Random(3)
+    common = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, common + " " + " ".join(f"own{rng.randrange(10**6)}" for _ in range(90))) for i in range(12)]
+    # one component makes a band, so that texts with a quarter of their windows in common share buckets
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), band_rows=1).collect()
+    assert all(r.kept and r.class_id == r.doc_id for r in got) and len(got) == 12
+    assert spark.read.parquet(f"{tmp_path}/mixed").count() > 12
+    assert spark.read.parquet(f"{tmp_path}/windows").count() == 0
