@@ -25,6 +25,7 @@ from spokeline.llm.token_counts import TokenCounter, count_tokens
 from spokeline.llm.token_files import KeyIndex, read_token_files, write_token_files
 from spokeline.llm.vector_dedup import link_vectors
 from spokeline.llm.web_archive import read_archives, record_starts, write_archives
+from spokeline.llm.word_tokens import WordEncoder
 from spokeline.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, source string, row string, bucket int"
@@ -306,3 +307,13 @@ def test_empty_tables(spark, docs, tokenizers):
         link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")),
     ):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
+def test_words_encoded_together_keep_their_ids(tokenizers, name):
+    encoder = WordEncoder(tokenizers[name])
+    texts = ["", " ", "a  b", " a", "a \nb c", "a\n b", "x<|endoftext|> y <|endoftext|>", "1 2  3 don't \u0120z", f"a {'z' * 100} b"]
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+    # a long word doesn't make a copy of the table
+    assert encoder._learn(encoder.later, {"y" * 100, "new"}, " ") is encoder.later
