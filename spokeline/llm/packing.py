@@ -91,7 +91,7 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, tokens: int) -> Iter
         for low, high in row_slices(batch.column(1)):
             ids = batch.column(0).slice(low, high - low)
             rows, numbers, starts, sizes, sums, ranks = [], [], [], [], [], []
-            for row, coded in enumerate(encoder.encode(batch.column(1).slice(low, high - low).to_pylist())):
+            for row, coded in enumerate(encoder.encode(batch.column(1).slice(low, high - low))):
                 coded += end
                 for number, at in enumerate(range(0, len(coded), 4 * tokens)):
                     piece = coded[at : at + 4 * tokens]

@@ -317,3 +317,25 @@ def test_words_encoded_together_keep_their_ids(tokenizers, name):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
     # a long word doesn't make a copy of the table
     assert encoder._learn(encoder.later, {"y" * 100, "new"}, " ") is encoder.later
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
+def test_pieces_of_any_text_keep_their_ids(tokenizers, name):
+    encoder, rng = WordEncoder(tokenizers[name]), np.random.default_rng(5)
+    # made up: white space, marks, accents and digits in any order
+    parts = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1c", "\x85", "\u0301", "\u0338", "\u0130", "\u00d7", "\u201c", "\u00ab"]
+    parts += ["a", "The", "\u00e9", "\u00df", "'s", "'", "=", ".", ",", "_", "7", "\u4e2d", "\u0416", "\u00b2", "<|", "|>", "endoftext", "\U0001f600"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(4000)] + ["x<|endoftext|>.", None]
+    want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for low in range(0, len(texts), 500):
+        got = encoder.encode(texts[low : low + 500])
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want[low : low + 500]
+
+
+def test_marks_after_known_words_are_all_that_is_encoded(tokenizers, monkeypatch):
+    encoder, encoded = WordEncoder(tokenizers["word_bpe_49k"]), []
+    encoder.encode(["the river bends"])
+    whole = encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda pieces, lead: encoded.extend(pieces) or whole(pieces, lead))
+    encoder.encode(["the river, bends.", "the river. bends"])
+    assert sorted(encoded) == [",", "."]
