@@ -145,7 +145,7 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, width: int) -> It
     keys, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for batch in batches:
         for low, high in row_slices(batch.column(1)):
-            coded = encoder.encode(batch.column(1).slice(low, high - low).to_pylist())
+            coded = encoder.encode(batch.column(1).slice(low, high - low))
             keys.append(batch.column(0).slice(low, high - low).to_numpy())
             sizes.append(np.array([len(c) // width + 1 for c in coded], np.int64))
             yield pa.record_batch([pa.array(coded, pa.binary())], names=["line"])
