@@ -21,6 +21,7 @@ from spokeline.llm.mixing import mix_sources
 from spokeline.llm.near_dedup import near_duplicates
 from spokeline.llm.packing import pack_documents
 from spokeline.llm.secret_scan import find_secrets, mask_spans
+from spokeline.operators.joins import broadcast_if_small
 from spokeline.session import new_work_dir
 from spokeline.tables import read_table
 
@@ -34,15 +35,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """One row of each class of near duplicates."""
     classes = near_duplicates(docs)
     key = F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text_md5")
-    kept = classes.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("copies"), F.bool_or("kept").alias("kept")).where("kept")
-    kept = stored(kept, new_work_dir(spark, "near_duplicates") + "/kept")
+    groups = classes.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("copies"), F.bool_or("kept").alias("kept"))
+    # Most rows stay as they are. The keys of the others are few, so the texts need not be moved to meet them.
+    others = stored(groups.where("copies > 1 or not kept"), new_work_dir(spark, "near_duplicates") + "/others")
     text_md5 = F.md5(F.coalesce("text", F.lit("")))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").isNull(), "doc_id", text_md5).alias("key"))
-    once = rows.join(kept.where("copies = 1"), "key", "left_semi")
-    repeated = kept.where("copies > 1")
+    once = rows.join(broadcast_if_small(others.select("key")), "key", "left_anti")
+    repeated = others.where("copies > 1 and kept").select("key")
     if repeated.isEmpty():
         return once.select("row.*")
-    again = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    again = rows.join(broadcast_if_small(repeated), "key", "left_semi").dropDuplicates(["key"])
     return once.unionByName(again).select("row.*")
 
 

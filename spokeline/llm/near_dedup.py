@@ -16,7 +16,7 @@ document is compared with centres of the bucket, not with every other member. Me
 in different classes after that are compared inside their block, which gives one link for each two classes that it joins.
 
 The larger a corpus is, the more unlike texts share a bucket by chance. So an outline, a small part of the signature, travels
-first, and only texts whose outlines agree are read again and moved.
+first, then the whole signature of texts whose outlines agree. Only texts whose signatures agree too are read again and moved.
 """
 
 from __future__ import annotations
@@ -175,26 +175,32 @@ def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _with_partners(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Keep the members of each group whose outline agrees in a share ``least`` with that of a member of another class.
+    """Keep the members of each group whose marks agree in a share ``least`` with those of a member of another class.
 
-    A group is a run of equal (bucket, low, high); if it holds two blocks, partners are of different blocks.
+    A group is a run of equal (bucket, low, high); if it holds two blocks, partners are of different blocks. Where the
+    rows have their ``bands``, two members are partners only in the bucket of their first common band.
     """
     for rows in _whole_runs(batches):
         first = _runs(rows)
         size = np.diff(np.r_[first, len(rows)])
         end = np.repeat(first + size, size)
         low, high, classes, block = (rows.column(c).to_numpy() for c in ("low", "high", "class", "block"))
-        marks = _outlines(rows.column("outline"))
+        marks = _outlines(rows.column("marks"))
+        banded = "bands" in rows.column_names
+        if banded:
+            bucket, keys = rows.column("bucket").to_numpy(), pc.list_flatten(rows.column("bands")).to_numpy().reshape(len(rows), -1)
         found = np.zeros(len(rows), bool)
         # all groups at once: every member with the next one, then with the one after that
         at, step = np.arange(len(rows)), 1
         while len(at := at[at + step < end[at]]):
             apart = (classes[at] != classes[at + step]) & ((low[at] == high[at]) | (block[at] != block[at + step]))
             a = at[apart]
+            if banded:
+                a = a[keys[a, (keys[a] == keys[a + step]).argmax(axis=1)] == bucket[a]]
             a = a[(marks[a] == marks[a + step]).mean(axis=1) >= least]
             found[a] = found[a + step] = True
             step += 1
-        yield from rows.drop_columns("outline").filter(pa.array(found)).to_batches()
+        yield from rows.select(["bucket", "low", "high", "id", "class", "block"]).filter(pa.array(found)).to_batches()
 
 
 def _window_counts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -330,7 +336,8 @@ def near_duplicates(
     )
     first = F.min(F.struct(F.col("doc").isNull().alias("no_doc"), "doc", "row", "id"))
     copies = stored(signed.groupBy("digest").agg(first.alias("first")).select("digest", "first.*"), f"{path}/copies")
-    distinct = signed.join(copies.select("row"), "row", "left_semi")
+    distinct = signed.join(copies.select("row"), "row", "left_semi").select("id", "bands", "outline")
+    distinct = stored(distinct, f"{path}/distinct")
 
     # Rows that repeat both id and text have one key; their text is compared once.
     repeated = signed.groupBy("id").count().where("count > 1").select("id")
@@ -359,12 +366,16 @@ def near_duplicates(
         f"{path}/buckets",
     )
 
-    outlines = distinct.select("id", "outline")
+    def outlines(ids: DataFrame) -> DataFrame:
+        return distinct.select("id", "outline").join(broadcast_if_small(ids.distinct()), "id", "left_semi")
+
     least_outline = _least_share(similarity, min(OUTLINE, components), OUTLINE_SLACK)
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        outline_a, outline_b = (outlines.select(F.col("id").alias(c), F.col("outline").alias(f"outline_{c}")) for c in "ab")
+        pairs = stored(pairs, f"{path}/{name}-candidates")
+        near = outlines(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+        outline_a, outline_b = (near.select(F.col("id").alias(c), F.col("outline").alias(f"outline_{c}")) for c in "ab")
         pairs = pairs.join(outline_a, "a").join(outline_b, "b").select("a", "b", "outline_a", "outline_b")
         pairs = stored(pairs.mapInArrow(lambda batches: _alike(batches, least_outline), "a long, b long"), f"{path}/{name}-pairs")
         compared = texts.join(
@@ -405,28 +416,31 @@ def near_duplicates(
     blocks = mixed.select("bucket", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int").alias("blocks"))
     left = stored(left.select("bucket", "id", "class").join(blocks, "bucket"), f"{path}/mixed")
     block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    groups = (
-        left.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "class", "block")
-        .join(outlines, "id")
-        .repartition("bucket", "low", "high")
-        .sortWithinPartitions("bucket", "low", "high")
-        .select("bucket", "low", "high", "id", "class", "block", "outline")
+    groups = left.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "class", "block"
     )
-    member = "bucket long, low int, high int, id long, class long, block int"
-    groups = stored(groups.mapInArrow(lambda batches: _with_partners(batches, least_outline), member), f"{path}/partners")
+    least = _least_share(similarity, components, SLACK)
+
+    def grouped(members: DataFrame) -> DataFrame:
+        return members.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+
+    def partners(marked: DataFrame, least: float, name: str) -> DataFrame:
+        member = "bucket long, low int, high int, id long, class long, block int"
+        return stored(grouped(marked).mapInArrow(lambda batches: _with_partners(batches, least), member), f"{path}/{name}")
+
+    def sketches(ids: DataFrame) -> DataFrame:
+        found = signed.select("row", "id", "sketch", "bands").join(ids, "id", "left_semi")
+        return found.join(copies.select("row"), "row", "left_semi").drop("row")
+
+    # Outlines first, then whole sketches, then word windows: each is larger, and fewer members need it.
+    groups = partners(groups.join(outlines(left.select("id")).withColumnRenamed("outline", "marks"), "id"), least_outline, "partners")
+    ids = broadcast_if_small(groups.select("id").distinct())
+    groups = partners(groups.join(sketches(ids).withColumnRenamed("sketch", "marks"), "id"), least, "close-partners")
     ids = broadcast_if_small(groups.select("id").distinct())
     counted = "id long, windows binary, counts binary"
     compared = texts.join(ids, "id", "left_semi").mapInArrow(lambda batches: _window_counts(batches, shingle_words), counted)
     counted = stored(compared, f"{path}/windows")
-    sketches = signed.select("row", "id", "sketch", "bands").join(ids, "id", "left_semi").join(copies.select("row"), "row", "left_semi")
-    groups = (
-        groups.join(sketches.drop("row"), "id")
-        .join(counted, "id")
-        .repartition("bucket", "low", "high")
-        .sortWithinPartitions("bucket", "low", "high")
-    )
-    least = _least_share(similarity, components, SLACK)
+    groups = grouped(groups.join(sketches(ids), "id").join(counted, "id"))
     rest = groups.mapInArrow(lambda batches: _group_links(batches, least, similarity), "a long, b long")
     links = links.unionByName(stored(rest, f"{path}/rest-links"))
     found = connected_components(links)

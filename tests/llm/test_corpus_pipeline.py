@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline as pipeline
 from spokeline.llm.secret_scan import MASK
+from spokeline.session import conf_override
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string"
 GOOD = [a + b for a in ("ka", "lo", "mi", "ru", "te", "so") for b in ("n", "ra", "vel", "dis", "to")]
@@ -43,6 +44,14 @@ def test_one_document_of_each_group_stays(spark, corpus):
     assert set(range(60)) - {3} <= set(kept) and len(set(kept) & {60, 61, 62}) == 1 and len(set(kept) & {63, 64}) == 1
 
 
+def test_texts_are_not_shuffled_to_drop_their_copies(spark, corpus):
+    docs, folder = corpus
+    with conf_override(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = pipeline.drop_near_duplicates(spark, docs.dropDuplicates(["doc_id"]), folder)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_secrets_are_masked_and_the_rest_is_kept(spark, corpus):
     docs, _ = corpus
     before = sorted((r for r in docs.collect()), key=str)

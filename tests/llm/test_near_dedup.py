@@ -67,3 +67,14 @@ def test_unlike_texts_of_a_bucket_are_not_moved(spark, monkeypatch, tmp_path):
     assert all(r.kept and r.class_id == r.doc_id for r in got) and len(got) == 12
     assert spark.read.parquet(f"{tmp_path}/mixed").count() > 12
     assert spark.read.parquet(f"{tmp_path}/windows").count() == 0
+
+
+def test_texts_with_unlike_signatures_are_not_moved(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(module, "new_work_dir", lambda spark, job: str(tmp_path))
+    # all pairs have two thirds of their windows in common: too few for a link, enough for most outlines
+    common = " ".join(f"word{i}" for i in range(324))
+    rows = [(i, common + " " + " ".join(f"own{i}x{k}" for k in range(80))) for i in range(12)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.kept and r.class_id == r.doc_id for r in got) and len(got) == 12
+    assert spark.read.parquet(f"{tmp_path}/partners").count() > 12
+    assert spark.read.parquet(f"{tmp_path}/windows").count() == 0
